@@ -83,21 +83,34 @@ def known_visitor(col) -> Column:
     return c.isNotNull() & ~c.isin(*UNKNOWN_VISITORS)
 
 
-def _anchor() -> Column:
-    return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_seconds(col) -> Column:
-    """Whole seconds since a fixed anchor (floor), for timestamp_ntz values.
+    """Whole seconds since 1970-01-01 (floor) of a timestamp_ntz, independent of the session zone.
 
     The difference of two such values counts the second boundaries crossed
     between them, so 00:00:00.9 to 00:00:01.1 is one second.
     """
-    return F.timestamp_diff("SECOND", _anchor(), _c(col))
+    c = _c(col)
+    days = F.unix_date(c.cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def epoch_micros(col) -> Column:
-    return F.timestamp_diff("MICROSECOND", _anchor(), _c(col))
+    """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session zone."""
+    c = _c(col)
+    days = F.unix_date(c.cast("date")).cast("long")
+    frac = (F.date_part(F.lit("SECOND"), c) * 1000000).cast("long")
+    return days * 86_400_000_000 + F.hour(c).cast("long") * 3_600_000_000 + F.minute(c).cast("long") * 60_000_000 + frac
+
+
+def day_start_seconds(day) -> Column:
+    """``epoch_seconds`` of midnight of a date."""
+    return F.unix_date(_c(day)).cast("long") * 86400
+
+
+def week_start(day) -> Column:
+    """The Monday on or before a date."""
+    d = _c(day)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def seconds_between(earlier, later) -> Column:

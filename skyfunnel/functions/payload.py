@@ -69,11 +69,14 @@ def with_payload(df, raw: str = "variables", keys=PAYLOAD_KEYS, names: dict | No
     """Add one column per payload key (renamed by ``names``) and optionally ``payload_ok``.
 
     The payload is parsed once into a temporary struct column, which is
-    dropped again, so the JSON text is never scanned more than once per row.
+    dropped again, so the JSON text is scanned once per row.
     """
     names = names or {}
     tmp = "__payload"
-    out = df.withColumn(tmp, parsed_payload(raw, keys))
+    # A one-element explode keeps the parsed struct in its own plan node:
+    # filters on payload values then stay above it instead of being pushed
+    # into the scan with one copy of the parser per referenced key.
+    out = df.select("*", F.explode(F.array(parsed_payload(raw, keys))).alias(tmp))
     cols = {names.get(k, k): payload_value(raw, F.col(tmp), k) for k in keys}
     if ok_name:
         cols[ok_name] = payload_ok(raw, F.col(tmp))

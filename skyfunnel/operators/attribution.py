@@ -121,8 +121,11 @@ class VisitorTimeline:
 
     def _day_end_bucket(self, day: Column) -> Column:
         """Last bucket of calendar day ``day``."""
-        last_second = F.timestamp_add("SECOND", F.lit(86399), day.cast("timestamp_ntz"))
-        return F.floor(C.epoch_seconds(last_second) / F.lit(self.bucket_seconds)).cast("long")
+        return F.floor((C.day_start_seconds(day) + 86399) / F.lit(self.bucket_seconds)).cast("long")
+
+    def _bucket_day(self, bucket: Column) -> Column:
+        """Calendar day of a bucket (buckets never straddle midnight)."""
+        return F.date_from_unix_date(F.floor(bucket * F.lit(self.bucket_seconds) / 86400).cast("int"))
 
     @cached_property
     def _stream(self) -> DataFrame:
@@ -280,9 +283,7 @@ class VisitorTimeline:
             F.col("cum_through").alias("cum_end"),
         )
         ev_buckets = b.where(F.col("best").isNotNull()).select(*KEYS, "bucket", "cum_before")
-        day_of = F.to_date(
-            F.timestamp_add("SECOND", F.col("bucket") * F.lit(self.bucket_seconds), F.lit("0001-01-01").cast("timestamp_ntz"))
-        )
+        day_of = self._bucket_day(F.col("bucket"))
         ev_buckets = ev_buckets.withColumn("end_bucket", self._day_end_bucket(F.date_add(day_of, self.window_days)))
         per_bucket = ev_buckets.join(ends, [*KEYS, "end_bucket"], "left").select(
             *KEYS, "bucket", "cum_before", F.coalesce("cum_end", F.lit(0)).alias("cum_end")

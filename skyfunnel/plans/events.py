@@ -98,7 +98,7 @@ def weekly_funnel_rollup(spark: SparkSession, base: str, cfg: ReportConfig = DEF
     ie = interactions(raw, cfg).where(F.col("action") == C.SEARCH).select(
         "event_ts", "module", "action", F.lit(False).alias("passive")
     )
-    both = pe.unionByName(ie).withColumn("week", F.date_trunc("week", "event_ts").cast("date"))
+    both = pe.unionByName(ie).withColumn("week", C.week_start(F.col("event_ts").cast("date")))
     act, passive = F.col("action"), F.col("passive")
     return _distinct_instants(
         both,
