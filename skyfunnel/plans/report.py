@@ -79,3 +79,10 @@ def report_v2_zero_fill(spark: SparkSession, base: str) -> DataFrame:
 def report_v2_literal_dot_hosts(spark: SparkSession, base: str) -> DataFrame:
     """V2 whose test-host filters need a literal dot after the host label."""
     return _run(spark, base, V2.with_(as_of=AS_OF, host_patterns=LITERAL_DOT_HOST_PATTERNS))
+
+
+def union_event_branches(spark: SparkSession, base: str) -> DataFrame:
+    """The de-duplicated union of credited interaction rows and passive rows (16 columns)
+    that the V2 daily aggregate is computed from."""
+    cfg = V2.with_(as_of=AS_OF)
+    return report_rows(read_tracking(spark, base), read_bookings(spark, base), cfg)
