@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfunnel.functions import cleaning as C
+from skyfunnel.session import checkpointed
 
 KEYS = ("airline", "visitor")
 
@@ -111,11 +112,16 @@ class VisitorTimeline:
     event_cols: tuple
     window_days: int
     bucket_seconds: int = 3600
+    materialize: bool = True
 
     def __post_init__(self):
         if 86400 % self.bucket_seconds:
             raise ValueError("bucket_seconds must divide a day")
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a frame that several outputs read, so it is computed once."""
+        return checkpointed(df) if self.materialize else df
+
     def _bucket(self, ts: str) -> Column:
         return F.floor(C.epoch_seconds(ts) / F.lit(self.bucket_seconds)).cast("long")
 
@@ -135,7 +141,6 @@ class VisitorTimeline:
             F.col("event_ts").alias("ts"),
             F.lit(1).alias("kind"),
             event_rank_struct(self.event_cols).alias("cand"),
-            F.struct(*[F.col(c) for c in self.event_cols]).alias("event"),
             F.lit(None).cast(self._booking_struct_type()).alias("booking"),
         )
         bk = self.bookings.where(F.col("visitor").isNotNull()).select(
@@ -143,7 +148,6 @@ class VisitorTimeline:
             F.col("book_ts").alias("ts"),
             F.lit(0).alias("kind"),
             F.lit(None).cast(ev.schema["cand"].dataType).alias("cand"),
-            F.lit(None).cast(ev.schema["event"].dataType).alias("event"),
             F.struct(*[F.col(c) for c in BOOKING_COLUMNS]).alias("booking"),
         )
         return ev.unionByName(bk).withColumn("bucket", self._bucket("ts"))
@@ -160,11 +164,13 @@ class VisitorTimeline:
             .orderBy("ts", "kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        return self._stream.withColumns(
-            {
-                "best_here": F.min("cand").over(w),
-                "bookings_here": F.sum(1 - F.col("kind")).over(w),
-            }
+        return self._keep(
+            self._stream.withColumns(
+                {
+                    "best_here": F.min("cand").over(w),
+                    "bookings_here": F.sum(1 - F.col("kind")).over(w),
+                }
+            )
         )
 
     def _booking_struct_type(self):
@@ -179,7 +185,7 @@ class VisitorTimeline:
         Rows are added for the last bucket of each event day + window so the
         window-end booking count can be looked up.
         """
-        ib = self._stream
+        ib = self._in_bucket
         ev_rows = ib.where(F.col("kind") == 1).select(*KEYS, "bucket", "cand", F.lit(0).alias("nb"))
         bk_rows = ib.where(F.col("kind") == 0).select(
             *KEYS, "bucket", F.lit(None).cast(ib.schema["cand"].dataType).alias("cand"), F.lit(1).alias("nb")
@@ -202,12 +208,13 @@ class VisitorTimeline:
             .agg(F.min("cand").alias("best"), F.sum("nb").cast("long").alias("nb"))
         )
         w = Window.partitionBy(*KEYS).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-        return per_bucket.withColumns(
+        carried = per_bucket.withColumns(
             {
                 "best_before": F.last("best", ignorenulls=True).over(w),
                 "cum_before": F.coalesce(F.sum("nb").over(w), F.lit(0)).cast("long"),
             }
         ).withColumn("cum_through", F.col("cum_before") + F.col("nb"))
+        return self._keep(carried)
 
     @cached_property
     def booking_best(self) -> DataFrame:
@@ -275,7 +282,7 @@ class VisitorTimeline:
         bookings up to the event's instant, both looked up on the carried
         per-bucket counts.
         """
-        ib = self._in_bucket.where(F.col("kind") == 1).select(*KEYS, "bucket", "event", "bookings_here")
+        ib = self._in_bucket.where(F.col("kind") == 1).select(*KEYS, "bucket", F.col("cand.ev").alias("event"), "bookings_here")
         b = self._buckets
         ends = b.select(
             *KEYS,
