@@ -55,7 +55,10 @@ def popup_origin_v1(spark: SparkSession, base: str, cfg: ReportConfig = V1.with_
     """The earlier two-row rule over both popup modules, mixing time and visitor order."""
     rows = _rows(spark, base, cfg)
     by_visitor = ordered_lags(rows, VISITOR_ORDER, "module", 2, **opts)
-    both = ordered_lags(by_visitor, TIME_ORDER, "module", 1, prefix_name="time_module", **opts)
+    # Repeated rows tie in both orders; ordering ties by their visitor-order
+    # lags pairs each copy's time-order position with its visitor-order one.
+    time_order = TIME_ORDER + ["module_lag_1", "module_lag_2"]
+    both = ordered_lags(by_visitor, time_order, "module", 1, prefix_name="time_module", **opts)
     origin = popup_origin_two_orders(
         F.col("module"), F.col("action"), F.col("time_module_lag_1"), F.col("module_lag_1"), F.col("module_lag_2"), cfg.popup_modules
     )
