@@ -38,6 +38,12 @@ class ReportConfig:
                            dashboards' historical behaviour) or "visitor"
     zero_fill:             turn NULL booking measures into 0
     bucket_seconds:        time bucket used to split visitor timelines
+    sites:                 when set, one config per airline site; the run
+                           covers all of them in one plan, taking the
+                           per-site values (airline, start, totals_start,
+                           window_days, lookback, popup_modules,
+                           keep_anonymous_views, fare_precision) from the
+                           site of each row and the rest from this config
     """
 
     airline: str = "XX"
@@ -54,6 +60,7 @@ class ReportConfig:
     lag_scope: str = "global"
     zero_fill: bool = False
     bucket_seconds: int = 3600
+    sites: tuple["ReportConfig", ...] = ()
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
@@ -67,6 +74,19 @@ class ReportConfig:
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)
 
+    @property
+    def airlines(self) -> tuple[str, ...]:
+        """Upper-case airline codes the run covers."""
+        return tuple(s.airline for s in self.sites) if self.sites else (self.airline,)
+
+    def widest(self, name: str):
+        """Largest value of a per-site setting over the sites (the value itself for one site)."""
+        return max(getattr(s, name) for s in self.sites) if self.sites else getattr(self, name)
+
+    def earliest(self, name: str):
+        """Smallest value of a per-site setting over the sites (the value itself for one site)."""
+        return min(getattr(s, name) for s in self.sites) if self.sites else getattr(self, name)
+
 
 V2 = ReportConfig()
 V1 = ReportConfig(
@@ -79,6 +99,14 @@ V1 = ReportConfig(
 )
 
 
+def all_sites(configs, base: ReportConfig = V2) -> ReportConfig:
+    """One config covering several airline sites, each with its own settings."""
+    configs = tuple(sorted(configs, key=lambda c: c.airline))
+    if len({c.airline for c in configs}) != len(configs):
+        raise ValueError("each airline may be configured once")
+    return base.with_(airline="*", sites=configs)
+
+
 def config_from_settings(row, base: ReportConfig = V2) -> ReportConfig:
     """Build a config from one ``report_settings`` row (a Row or dict)."""
     get = row.asDict() if hasattr(row, "asDict") else dict(row)

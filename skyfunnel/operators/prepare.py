@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyfunnel.config import ReportConfig
 from skyfunnel.functions import cleaning as C
+from skyfunnel.functions import sites as S
 from skyfunnel.functions.payload import with_payload
 
 # Payload keys and the report column each one feeds.
@@ -71,18 +72,26 @@ def report_dimensions(df: DataFrame, fare_precision: int = 10) -> DataFrame:
 
 
 def in_window(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Raw rows of one airline inside [start, as_of)."""
+    """Raw rows of the run's airline(s), each inside [its site's start, as_of)."""
     ts = F.col("__createdat")
     return raw.where(
-        (ts >= C.ts_literal(cfg.start))
+        S.on_or_after(ts, cfg, "start", F.upper("airline_code"))
         & (ts < C.ts_literal(cfg.end))
-        & (F.upper("airline_code") == F.lit(cfg.airline))
+        & S.of_sites(F.col("airline_code"), cfg)
     )
 
 
+def site_dimensions(typed: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """``report_dimensions`` with the fare read at each site's precision."""
+    df = report_dimensions(typed, cfg.widest("fare_precision"))
+    if cfg.sites:
+        df = df.withColumn("fare", S.fare("fare_raw", cfg, F.col("airline")))
+    return df
+
+
 def parsed_window(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """One airline's events in the report window as typed report dimensions."""
-    return report_dimensions(typed_events(in_window(raw, cfg), ok_name=None), cfg.fare_precision)
+    return site_dimensions(typed_events(in_window(raw, cfg), ok_name=None), cfg)
 
 
 def interactions(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -93,7 +102,7 @@ def interactions(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """
     act = F.col("event_action")
     pre = in_window(raw, cfg).where(act.isNotNull() & ~act.isin(*C.PASSIVE_ACTIONS))
-    df = report_dimensions(typed_events(pre, ok_name=None), cfg.fare_precision)
+    df = site_dimensions(typed_events(pre, ok_name=None), cfg)
     return df.where(C.known_visitor("visitor") & C.not_test_host("url_raw", cfg.host_patterns))
 
 
@@ -106,15 +115,17 @@ def passive_events(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     act = F.col("event_action")
     mod = F.col("event_category")
     pre = in_window(raw, cfg).where(act.isin(*C.PASSIVE_ACTIONS) & ~mod.like("%booking-popup%"))
-    df = report_dimensions(typed_events(pre, ok_name=None), cfg.fare_precision)
+    df = site_dimensions(typed_events(pre, ok_name=None), cfg)
     keep = C.not_test_host("url_raw", cfg.host_patterns)
-    if not cfg.keep_anonymous_views:
+    if cfg.sites:
+        keep = keep & (S.setting(cfg, "keep_anonymous_views", F.col("airline")) | C.known_visitor("visitor"))
+    elif not cfg.keep_anonymous_views:
         keep = keep & C.known_visitor("visitor")
     return df.where(keep)
 
 
 def dedupe_bookings(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Distinct priced booking firings of one airline since ``start``.
+    """Distinct priced booking firings of the run's airline(s) since each site's ``start``.
 
     Distinct over the booking time, upper-cased airline, visitor, booking id,
     passengers, price and the raw airport codes. ``conversions`` is 1 for a
@@ -122,8 +133,8 @@ def dedupe_bookings(raw: DataFrame, cfg: ReportConfig) -> DataFrame:
     """
     ts = F.col("__createdat")
     df = raw.where(
-        (ts >= C.ts_literal(cfg.start))
-        & (F.upper("airlineiatacode") == F.lit(cfg.airline))
+        S.on_or_after(ts, cfg, "start", F.upper("airlineiatacode"))
+        & S.of_sites(F.col("airlineiatacode"), cfg)
         & F.col("totalpriceusd").isNotNull()
     ).select(
         ts.alias("book_ts"),

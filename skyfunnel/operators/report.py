@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyfunnel.config import ReportConfig
 from skyfunnel.functions import cleaning as C
+from skyfunnel.functions import sites as S
 from skyfunnel.operators.attribution import VisitorTimeline, content_order
 from skyfunnel.operators.prepare import EVENT_COLUMNS
 from skyfunnel.operators.sequence import ordered_lags, popup_origin, popup_origin_two_orders
@@ -59,7 +60,7 @@ def credited_rows(interactions: DataFrame, bookings: DataFrame, cfg: ReportConfi
     """
     contents = distinct_interactions(interactions)
     cols = (*EVENT_COLUMNS, "copies")
-    tl = VisitorTimeline(contents, bookings, cols, cfg.window_days, cfg.bucket_seconds)
+    tl = VisitorTimeline(contents, bookings, cols, S.window_days(cfg), cfg.bucket_seconds)
     wins = tl.credited()
     matches = tl.event_matches
 
@@ -153,13 +154,26 @@ TIME_ORDER = ("event_ts", "visitor", "module", "action", "route", "booked_route"
 
 
 def relabel_popup_searches(rows: DataFrame, cfg: ReportConfig, **lag_options) -> DataFrame:
-    """Replace the module of popup searches with the module that opened the popup."""
-    scope = "visitor" if cfg.lag_scope == "visitor" else None
+    """Replace the module of popup searches with the module that opened the popup.
+
+    With many sites every site keeps its own sequence: the order starts with
+    the airline and a look-back never crosses into another airline's rows.
+    A site looks back only as many rows as it is configured for.
+    """
+    multi = bool(cfg.sites)
+    lead = ["airline"] if multi else []
+    if cfg.lag_scope == "visitor":
+        scope = "__scope" if multi else "visitor"
+    else:
+        scope = "airline" if multi else None
+    src = rows.withColumn("__scope", F.struct("airline", "visitor")) if scope == "__scope" else rows
+    airline = F.col("airline")
+    popup_modules = S.setting(cfg, "popup_modules", airline)
     if cfg.relabel == "v1":
-        depth = max(2, cfg.lookback)
-        by_visitor = ordered_lags(rows, list(VISITOR_ORDER), "module", depth, scope_col=scope, **lag_options)
+        depth = max(2, cfg.widest("lookback"))
+        by_visitor = ordered_lags(src, [*lead, *VISITOR_ORDER], "module", depth, scope_col=scope, **lag_options)
         both = ordered_lags(
-            by_visitor, list(TIME_ORDER), "module", 1, scope_col=scope, prefix_name="time_module", **lag_options
+            by_visitor, [*lead, *TIME_ORDER], "module", 1, scope_col=scope, prefix_name="time_module", **lag_options
         )
         new = popup_origin_two_orders(
             F.col("module"),
@@ -167,13 +181,16 @@ def relabel_popup_searches(rows: DataFrame, cfg: ReportConfig, **lag_options) ->
             F.col("time_module_lag_1"),
             F.col("module_lag_1"),
             F.col("module_lag_2"),
-            cfg.popup_modules,
+            popup_modules if multi else cfg.popup_modules,
         )
         return both.withColumn("module", new).select(*rows.columns)
-    depth = cfg.lookback
-    lagged = ordered_lags(rows, list(VISITOR_ORDER), "module", depth, scope_col=scope, **lag_options)
+    depth = cfg.widest("lookback")
+    lagged = ordered_lags(src, [*lead, *VISITOR_ORDER], "module", depth, scope_col=scope, **lag_options)
     lags = [F.col(f"module_lag_{k}") for k in range(1, depth + 1)]
-    new = popup_origin(F.col("module"), F.col("action"), lags, cfg.popup_modules)
+    if multi:
+        lookback = S.setting(cfg, "lookback", airline)
+        lags = [F.when(F.lit(k) <= lookback, lag) for k, lag in enumerate(lags, start=1)]
+    new = popup_origin(F.col("module"), F.col("action"), lags, popup_modules if multi else cfg.popup_modules)
     return lagged.withColumn("module", new).select(*rows.columns)
 
 
@@ -182,7 +199,7 @@ def passive_rows(passive: DataFrame, cfg: ReportConfig) -> DataFrame:
     return passive.select(
         *[c for c in EVENT_COLUMNS if c not in ("route", "fare")],
         F.lit(C.NA).alias("route"),
-        F.lit(0).cast(f"decimal({cfg.fare_precision},2)").alias("fare"),
+        F.lit(0).cast(S.fare_type(cfg)).alias("fare"),
         F.lit(C.NA).alias("booked_route"),
         F.lit(0).cast("long").alias("bookings"),
         F.lit(0).cast("long").alias("passengers"),
@@ -252,6 +269,16 @@ def airline_totals(bookings_raw: DataFrame, totals_start, airline: str | None =
     return df.groupBy("airline").agg(F.count_distinct("farenetconfirmationid").alias("total_bookings"))
 
 
+def site_totals(bookings_raw: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """``airline_totals`` of the run's airline(s), each counted from its site's totals start."""
+    if not cfg.sites:
+        return airline_totals(bookings_raw, cfg.booking_totals_start, cfg.airline)
+    ts = F.col("__createdat")
+    code = F.upper("airlineiatacode")
+    mine = bookings_raw.where(S.of_sites(F.col("airlineiatacode"), cfg) & S.on_or_after(ts, cfg, "booking_totals_start", code))
+    return airline_totals(mine, cfg.earliest("booking_totals_start"))
+
+
 def with_totals(report: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the airline booking total on every report row.
 

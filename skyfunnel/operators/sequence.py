@@ -150,6 +150,13 @@ def ordered_lags(
     return out
 
 
+def _is_popup(module: Column, popup_modules) -> Column:
+    """``module`` is one of the popup modules (a list, or an array column per row)."""
+    if isinstance(popup_modules, Column):
+        return F.array_contains(popup_modules, module)
+    return module.isin(*popup_modules)
+
+
 def popup_origin(module: Column, action: Column, lags: list[Column], popup_modules) -> Column:
     """Ordered look-back relabelling of popup searches.
 
@@ -163,7 +170,7 @@ def popup_origin(module: Column, action: Column, lags: list[Column], popup_modul
         cond = (prev == module) & (lag != module)
         chain = F.when(cond, lag) if chain is None else chain.when(cond, lag)
         prev = lag
-    relabel = (action == "fsi") & module.isin(*popup_modules)
+    relabel = (action == "fsi") & _is_popup(module, popup_modules)
     if chain is None:
         return module
     return F.when(relabel, chain.otherwise(module)).otherwise(module)
@@ -176,6 +183,9 @@ def popup_origin_two_orders(module: Column, action: Column, time_lag_1: Column,
     not M, take the module one row back in visitor order; if it is M, take
     the module two rows back in visitor order; if it is NULL keep M.
     """
+    if isinstance(popup_modules, Column):
+        hit = _is_popup(module, popup_modules) & (action == "fsi")
+        return F.when(hit & (time_lag_1 != module), lag_1).when(hit & (time_lag_1 == module), lag_2).otherwise(module)
     out = None
     for m in popup_modules:
         hit = (module == m) & (action == "fsi")

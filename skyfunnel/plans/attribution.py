@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfunnel.config import ReportConfig, config_from_settings
+from skyfunnel.config import ReportConfig, all_sites, config_from_settings
+from skyfunnel.functions import sites as S
 from skyfunnel.operators.attribution import VisitorTimeline, window_pairs
 from skyfunnel.operators.prepare import dedupe_bookings, interactions
 from skyfunnel.plans.common import DEFAULT
@@ -38,7 +37,7 @@ def _inputs(spark, base, cfg):
 
 def timeline(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> VisitorTimeline:
     ie, bk = _inputs(spark, base, cfg)
-    return VisitorTimeline(ie, bk, TOUCH_COLUMNS, cfg.window_days, cfg.bucket_seconds)
+    return VisitorTimeline(ie, bk, TOUCH_COLUMNS, S.window_days(cfg), cfg.bucket_seconds)
 
 
 def credits(tl: VisitorTimeline) -> DataFrame:
@@ -56,14 +55,12 @@ def last_touch_credit_all_airlines(spark: SparkSession, base: str) -> DataFrame:
     """Last-touch credit for every configured airline, each with its own start and window.
 
     The settings table is a short per-site configuration list, read on the
-    driver to build one attribution plan per airline; the plans are unioned.
+    driver; all sites then run in one attribution plan that looks up each
+    row's start and window by its airline.
     """
-    settings = read_settings(spark, base).collect()
-    parts = [
-        credits(timeline(spark, base, config_from_settings(r).with_(as_of=AS_OF))).select("airline", *CREDIT_COLUMNS)
-        for r in sorted(settings, key=lambda r: r["airline_code"])
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = sorted(read_settings(spark, base).collect(), key=lambda r: r["airline_code"])
+    cfg = all_sites([config_from_settings(r).with_(as_of=AS_OF) for r in rows], DEFAULT)
+    return credits(timeline(spark, base, cfg)).select("airline", *CREDIT_COLUMNS)
 
 
 def attribution_window_pairs(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

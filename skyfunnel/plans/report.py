@@ -11,11 +11,11 @@ from skyfunnel.config import LITERAL_DOT_HOST_PATTERNS, V1, V2, ReportConfig
 from skyfunnel.operators.prepare import dedupe_bookings, interactions, passive_events
 from skyfunnel.operators.report import (
     REPORT_COLUMNS,
-    airline_totals,
     credited_rows,
     daily_funnel,
     passive_rows,
     relabel_popup_searches,
+    site_totals,
     union_rows,
     with_totals,
 )
@@ -36,9 +36,9 @@ def report_rows(events_raw: DataFrame, bookings_raw: DataFrame, cfg: ReportConfi
 
 
 def funnel_report(events_raw: DataFrame, bookings_raw: DataFrame, cfg: ReportConfig, **lag_options) -> DataFrame:
-    """The 19-column daily funnel report of one airline."""
+    """The 19-column daily funnel report of one airline, or of every site of a multi-site config."""
     daily = daily_funnel(report_rows(events_raw, bookings_raw, cfg, **lag_options))
-    totals = airline_totals(bookings_raw, cfg.booking_totals_start, cfg.airline)
+    totals = site_totals(bookings_raw, cfg)
     out = with_totals(daily, totals)
     if cfg.zero_fill:
         out = out.withColumns(

@@ -8,12 +8,11 @@ output of another run, and returns the table read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfunnel.config import ReportConfig, config_from_settings
+from skyfunnel.config import ReportConfig, all_sites, config_from_settings
 from skyfunnel.operators.report import REPORT_COLUMNS
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.plans.report import AS_OF, funnel_report
@@ -89,10 +88,13 @@ def _settings_configs(spark: SparkSession, base: str) -> list[ReportConfig]:
 
 
 def report_all_airlines(spark: SparkSession, base: str) -> DataFrame:
-    """The daily funnel report of every configured airline, each with its own settings."""
-    ev, bk = read_tracking(spark, base), read_bookings(spark, base)
-    parts = [funnel_report(ev, bk, cfg) for cfg in _settings_configs(spark, base)]
-    return reduce(DataFrame.unionByName, parts)
+    """The daily funnel report of every configured airline, each with its own settings.
+
+    All sites run in one plan: one scan of each table and one set of
+    shuffles, with the per-site settings looked up by airline on each row.
+    """
+    cfg = all_sites(_settings_configs(spark, base), DEFAULT.with_(as_of=AS_OF))
+    return funnel_report(read_tracking(spark, base), read_bookings(spark, base), cfg)
 
 
 def dashboard_extracts(spark: SparkSession, base: str) -> DataFrame:
