@@ -218,8 +218,8 @@ def union_rows(credited: DataFrame, passive: DataFrame) -> DataFrame:
     return both.repartition(*DIMENSIONS, "event_ts").distinct()
 
 
-def daily_funnel(rows: DataFrame) -> DataFrame:
-    """The daily aggregate over the nine report dimensions.
+def daily_funnel(rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
+    """The daily aggregate over the nine report dimensions (or over ``dims``).
 
     Counts are of distinct event instants per action, computed in two levels
     (per instant, then per group) instead of five distinct aggregates. The
@@ -227,7 +227,7 @@ def daily_funnel(rows: DataFrame) -> DataFrame:
     """
     act = F.col("action")
     positive = F.col("fare") > 0
-    lvl1 = rows.groupBy(*DIMENSIONS, "event_ts").agg(
+    lvl1 = rows.groupBy(*dims, "event_ts").agg(
         F.max((act == C.IMPRESSION).cast("int")).alias("imp"),
         F.max((act == C.PAGEVIEW).cast("int")).alias("pv"),
         F.max((act == C.SEARCH).cast("int")).alias("fsi"),
@@ -239,7 +239,7 @@ def daily_funnel(rows: DataFrame) -> DataFrame:
         F.sum("passengers").alias("passengers"),
         F.sum("revenue").alias("revenue"),
     )
-    lvl2 = lvl1.groupBy(*DIMENSIONS).agg(
+    lvl2 = lvl1.groupBy(*dims).agg(
         F.sum("cents").alias("cents"),
         F.sum("fares").alias("fares"),
         F.coalesce(F.sum("imp"), F.lit(0)).cast("long").alias("impressions"),

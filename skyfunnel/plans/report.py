@@ -86,3 +86,29 @@ def union_event_branches(spark: SparkSession, base: str) -> DataFrame:
     that the V2 daily aggregate is computed from."""
     cfg = V2.with_(as_of=AS_OF)
     return report_rows(read_tracking(spark, base), read_bookings(spark, base), cfg)
+
+
+MODULE_ROLLUP_DIMENSIONS = ("search_date", "airline", "module", "device")
+MODULE_ROLLUP_COLUMNS = (
+    *MODULE_ROLLUP_DIMENSIONS,
+    "avg_searched_fare",
+    "impressions",
+    "pageviews",
+    "searches",
+    "popup_opens",
+    "other_events",
+    "bookings",
+    "passengers",
+    "revenue_usd",
+)
+
+
+def report_module_rollup(spark: SparkSession, base: str, cfg: ReportConfig = V2.with_(as_of=AS_OF)) -> DataFrame:
+    """V2 funnel per day, page module and device, without the URL, route and page dimensions.
+
+    The module dashboard reads this shape. Event counts are distinct instants
+    recounted over the rollup's own groups, so they are not sums of report
+    rows (one instant on two URLs counts once here).
+    """
+    rows = report_rows(read_tracking(spark, base), read_bookings(spark, base), cfg)
+    return daily_funnel(rows, MODULE_ROLLUP_DIMENSIONS).select(*MODULE_ROLLUP_COLUMNS)

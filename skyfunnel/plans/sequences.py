@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfunnel.config import POPUP, V1, ReportConfig
+from skyfunnel.config import POPUP, POPUP_ABSTRACT, V1, ReportConfig
 from skyfunnel.functions import cleaning as C
 from skyfunnel.operators.prepare import in_window, interactions, typed_events
 from skyfunnel.operators.sequence import ordered_lags, origin_depth, popup_origin, popup_origin_two_orders
@@ -91,3 +91,39 @@ def module_transition_counts(spark: SparkSession, base: str, cfg: ReportConfig =
     return pairs.groupBy(F.col("m_lag_1.module").alias("from_module"), F.col("module").alias("to_module")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
+
+
+# Longest pause, in whole seconds, between a popup open and the search it leads to.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def popup_search_conversion(
+    spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, gap_seconds: int = SESSION_GAP_SECONDS, **opts
+) -> DataFrame:
+    """Per day and opening module: booking-popup opens, how many of them the same
+    visitor followed with a search inside a booking popup as the very next
+    interaction within ``gap_seconds``, and that share.
+
+    Each search looks one row back in its visitor's own order (``ordered_lags``
+    with visitor scope, so a hot visitor is split over many chunks). Opens and
+    converting searches are then counted in one aggregation keyed by the open's
+    day and module, with no join.
+    """
+    rows = _rows(spark, base, cfg).withColumn(
+        "prev", F.struct(F.col("event_ts").alias("ts"), F.col("module").alias("module"), F.col("action").alias("action"))
+    )
+    lagged = ordered_lags(rows, VISITOR_ORDER, "prev", 1, scope_col="visitor", **opts)
+    prev = F.col("prev_lag_1")
+    converted = lagged.where(
+        (F.col("action") == C.SEARCH)
+        & F.col("module").isin(POPUP, POPUP_ABSTRACT)
+        & (prev["action"] == C.POPUP_OPEN)
+        & (C.seconds_between(prev["ts"], F.col("event_ts")) <= gap_seconds)
+    ).select(prev["ts"].cast("date").alias("search_date"), prev["module"].alias("opener_module"), F.lit(0).alias("o"), F.lit(1).alias("c"))
+    opens = rows.where(F.col("action") == C.POPUP_OPEN).select(
+        F.col("event_ts").cast("date").alias("search_date"), F.col("module").alias("opener_module"), F.lit(1).alias("o"), F.lit(0).alias("c")
+    )
+    g = opens.unionByName(converted).groupBy("search_date", "opener_module").agg(
+        F.sum("o").cast("long").alias("popup_opens"), F.sum("c").cast("long").alias("opens_with_search")
+    )
+    return g.withColumn("search_share", F.col("opens_with_search") / F.col("popup_opens"))
