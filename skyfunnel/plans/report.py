@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfunnel.config import LITERAL_DOT_HOST_PATTERNS, V1, V2, ReportConfig
+from skyfunnel.functions import cleaning as C
 from skyfunnel.operators.prepare import dedupe_bookings, interactions, passive_events
 from skyfunnel.operators.report import (
     REPORT_COLUMNS,
@@ -112,3 +113,49 @@ def report_module_rollup(spark: SparkSession, base: str, cfg: ReportConfig = V2.
     """
     rows = report_rows(read_tracking(spark, base), read_bookings(spark, base), cfg)
     return daily_funnel(rows, MODULE_ROLLUP_DIMENSIONS).select(*MODULE_ROLLUP_COLUMNS)
+
+
+def _daily_credit(report: DataFrame, suffix: str) -> DataFrame:
+    return report.groupBy("search_date").agg(
+        F.coalesce(F.sum("bookings"), F.lit(0)).cast("long").alias(f"bookings_{suffix}"),
+        F.coalesce(F.sum("revenue_usd"), F.lit(0)).cast("decimal(38,2)").alias(f"revenue_{suffix}"),
+    )
+
+
+def booking_drift(events_raw: DataFrame, bookings_raw: DataFrame, cfg: ReportConfig, earlier: dt.date) -> DataFrame:
+    """Per report day before ``earlier``: credited bookings and revenue as a refresh
+    run on ``earlier`` saw them (events and bookings recorded before that day) and
+    as the run as of ``cfg.end`` sees them, with the change.
+
+    Both reports reduce to one row per day before they meet, so the join is
+    of two day-sized tables.
+    """
+    if not cfg.start < earlier <= cfg.end:
+        raise ValueError("the earlier refresh must fall inside the report range")
+    then_cfg = cfg.with_(as_of=earlier)
+    seen_then = bookings_raw.where(F.col("__createdat") < C.ts_literal(earlier))
+    then = _daily_credit(funnel_report(events_raw, seen_then, then_cfg), "then")
+    now = _daily_credit(funnel_report(events_raw, bookings_raw, cfg), "now").where(F.col("search_date") < F.lit(earlier))
+    both = then.join(now, "search_date", "full")
+    return both.select(
+        "search_date",
+        F.datediff(F.lit(earlier), F.col("search_date")).alias("days_before_refresh"),
+        F.coalesce("bookings_then", F.lit(0).cast("long")).alias("bookings_then"),
+        F.coalesce("bookings_now", F.lit(0).cast("long")).alias("bookings_now"),
+        (F.coalesce("bookings_now", F.lit(0)) - F.coalesce("bookings_then", F.lit(0))).cast("long").alias("booking_change"),
+        F.coalesce("revenue_then", F.lit(0).cast("decimal(38,2)")).alias("revenue_then"),
+        F.coalesce("revenue_now", F.lit(0).cast("decimal(38,2)")).alias("revenue_now"),
+        (F.coalesce("revenue_now", F.lit(0)) - F.coalesce("revenue_then", F.lit(0))).cast("decimal(38,2)").alias("revenue_change"),
+    )
+
+
+# The earlier refresh compared with the current one: 45 days before the as-of day,
+# longer than the 32 days a late booking can still reach back.
+DRIFT_DAYS = 45
+
+
+def late_booking_drift(spark: SparkSession, base: str, cfg: ReportConfig = V2.with_(as_of=AS_OF)) -> DataFrame:
+    """How much each V2 report day's credited bookings changed between a refresh
+    ``DRIFT_DAYS`` before the as-of day and the current one; sizes the refresh window."""
+    earlier = cfg.end - dt.timedelta(days=DRIFT_DAYS)
+    return booking_drift(read_tracking(spark, base), read_bookings(spark, base), cfg, earlier)
