@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfunnel.session import run_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -40,3 +42,13 @@ def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as compressed Parquet below the shared checkpoint folder and read again.
+
+    Like a checkpoint it cuts the lineage and outlives executors, but takes less room for wide rows.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
