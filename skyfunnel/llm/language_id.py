@@ -21,8 +21,13 @@ from skyfunnel.llm.common import column, few_rows, read_table
 
 UNDETERMINED = "und"
 MIN_LEAD = 0.005
-BLOCK_BYTES = 2048
-LETTER = re.compile(r"[^\W\d_]")
+BLOCK_BYTES = 512
+NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+
+def letters_only(text: str) -> str:
+    """Lower-case words parted by single spaces, so that capitals, digits and punctuation don't hide a language."""
+    return NOT_LETTERS.sub(" ", text.lower()).strip()
 
 
 def learn_dictionaries(
@@ -54,7 +59,7 @@ def learn_dictionaries(
     sample = usable.join(F.broadcast(chosen), (column(id_col) == F.col("chosen_id")) & (column(lang_col) == F.col("chosen_lang")))
     texts: dict[str, list[str]] = {}
     for row in sample.select("chosen_lang", "place", column(text_col).alias("text")).orderBy("chosen_lang", "place", "text").collect():
-        texts.setdefault(row.chosen_lang, []).append(row.text.lower())
+        texts.setdefault(row.chosen_lang, []).append(letters_only(row.text))
     return {lang: "\n".join(found).encode()[:dictionary_bytes] for lang, found in texts.items()}
 
 
@@ -79,9 +84,9 @@ def closest_language(text: str | None, dictionaries: tuple[tuple[str, bytes], ..
     as much as its start. A text that is null or has no letter gives ``und`` and 0. Ties go to the
     language first in the alphabet, with a lead of 0.
     """
-    if text is None or not dictionaries or not LETTER.search(text):
+    data = letters_only(text or "").encode("utf-8", "replace")
+    if not data or not dictionaries:
         return UNDETERMINED, 0.0
-    data = text.lower().encode("utf-8", "replace")
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in _compressors(dictionaries))
     if len(sizes) == 1:
