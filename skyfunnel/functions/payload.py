@@ -5,10 +5,12 @@ rules the reports have always applied:
 
 * a key's top-level value as text;
 * ``''`` for a missing key, a JSON ``null``, or a payload that is not a
-  strict JSON object (truncated text, an unquoted ``NaN``, single quotes,
-  a bare array or string, the empty string);
+  strict JSON object (truncated text, text after the object, an unquoted
+  ``NaN``, single quotes, a bare array or string, the empty string);
 * ``NULL`` when the payload itself is NULL.
 
+A number keeps the characters it is written with.
+
 ``from_json`` parses each payload once for all keys, in the JVM. Jackson's
 lenient extensions are switched off so only strict JSON objects parse.
 """
@@ -24,11 +26,8 @@ from pyspark.sql import types as T
 # searched fare in USD.
 PAYLOAD_KEYS = ("ptc", "se", "dct", "emcid", "url", "r", "tpu")
 
-_CORRUPT = "_corrupt_payload"
-
 _STRICT = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "allowUnquotedControlChars": "false",
@@ -39,29 +38,32 @@ _STRICT = {
 }
 
 
-def _schema(keys) -> T.StructType:
-    fields = [T.StructField(k, T.StringType()) for k in keys]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def parsed_payload(col: str | Column = "variables", keys=PAYLOAD_KEYS) -> Column:
-    """The payload parsed into a struct of string fields plus a corrupt marker."""
+    """The payload's string fields, as the single element of an array.
+
+    The text is read between brackets, so whatever follows the object either breaks the array or adds to it.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, _schema(keys), _STRICT)
+    fields = T.StructType([T.StructField(k, T.StringType()) for k in keys or PAYLOAD_KEYS[:1]])
+    return F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(fields), _STRICT)
 
 
 def payload_ok(raw: str | Column, parsed: Column) -> Column:
     """True when the raw payload is a strict JSON object; False otherwise, NULL included."""
     r = F.col(raw) if isinstance(raw, str) else raw
-    return F.coalesce(r.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    return F.coalesce(r.isNotNull() & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull() & r.rlike(r"^\s*\{"), F.lit(False))
 
 
 def payload_value(raw: str | Column, parsed: Column, key: str) -> Column:
     """Text of ``key``: '' when missing, null or unparseable; NULL for a NULL payload."""
     r = F.col(raw) if isinstance(raw, str) else raw
     ok = payload_ok(r, parsed)
+    value = F.get(parsed, F.lit(0))[key]
+    # The parser rewrites unquoted numbers (120.50 as 120.5), so those are taken from the text.
+    number = F.regexp_extract(r, f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    value = F.when(value.rlike("^-?[0-9]") & (number != ""), number).otherwise(value)
     return F.when(r.isNull(), F.lit(None).cast("string")).when(
-        ok, F.coalesce(parsed[key], F.lit(""))
+        ok, F.coalesce(value, F.lit(""))
     ).otherwise(F.lit(""))
 
 

@@ -223,7 +223,7 @@ def daily_funnel(rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
 
     Counts are of distinct event instants per action, computed in two levels
     (per instant, then per group) instead of five distinct aggregates. The
-    mean fare is over positive fares, as a double of the exact cent sum.
+    mean fare is over positive fares, as a double of their exact sum.
     """
     act = F.col("action")
     positive = F.col("fare") > 0
@@ -233,14 +233,14 @@ def daily_funnel(rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
         F.max((act == C.SEARCH).cast("int")).alias("fsi"),
         F.max((act == C.POPUP_OPEN).cast("int")).alias("pop"),
         F.max((~act.isin(C.SEARCH, *C.PASSIVE_ACTIONS)).cast("int")).alias("oth"),
-        F.sum(F.when(positive, (F.col("fare") * 100).cast("decimal(38,0)"))).alias("cents"),
+        F.try_sum(F.when(positive, F.col("fare"))).alias("fare_sum"),
         F.count(F.when(positive, F.lit(1))).alias("fares"),
         F.sum("bookings").alias("bookings"),
         F.sum("passengers").alias("passengers"),
         F.sum("revenue").alias("revenue"),
     )
     lvl2 = lvl1.groupBy(*dims).agg(
-        F.sum("cents").alias("cents"),
+        F.try_sum("fare_sum").alias("fare_sum"),
         F.sum("fares").alias("fares"),
         F.coalesce(F.sum("imp"), F.lit(0)).cast("long").alias("impressions"),
         F.coalesce(F.sum("pv"), F.lit(0)).cast("long").alias("pageviews"),
@@ -251,8 +251,8 @@ def daily_funnel(rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
         F.sum("passengers").cast("long").alias("passengers"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue_usd"),
     )
-    avg = F.when(F.col("fares") > 0, F.col("cents").cast("double") / (F.col("fares") * F.lit(100.0)))
-    return lvl2.withColumn("avg_searched_fare", avg).drop("cents", "fares")
+    avg = F.when(F.col("fares") > 0, F.col("fare_sum").cast("double") / F.col("fares"))
+    return lvl2.withColumn("avg_searched_fare", avg).drop("fare_sum", "fares")
 
 
 def airline_totals(bookings_raw: DataFrame, totals_start, airline: str | None = None) -> DataFrame:

@@ -4,14 +4,12 @@ The popup relabelling looks up to ten rows back in an order that spans all
 visitors (or, optionally, each visitor's own rows). A plain
 ``Window.orderBy`` would sort every row in one task. Instead:
 
-1. the input is checkpointed once, so the steps below read it, not its lineage;
-2. range boundaries on the leading order columns are taken from a small
-   sample and turned into a fixed chunk expression (a binary search), so
-   the chunk of a row is a pure function of its content;
-3. each chunk's last ``depth`` rows form a tiny tail table; every chunk
+1. the input is range-partitioned on all order columns and checkpointed with
+   the partition's number, its chunk, so even one visitor's rows are spread;
+2. each chunk's last ``depth`` rows form a tiny tail table; every chunk
    receives, marked as carried, the tail rows that precede it within
    ``depth`` positions (looking through empty or short chunks);
-4. a window per chunk computes the lags, and carried rows are dropped.
+3. a window per chunk computes the lags, and carried rows are dropped.
 
 The tail table holds at most ``depth`` rows per chunk, so its size depends
 on the chunk count, never on the data.
@@ -19,7 +17,6 @@ on the chunk count, never on the data.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,42 +25,6 @@ from pyspark.sql import functions as F
 from skyfunnel.session import checkpointed
 
 
-def _literal(v) -> Column:
-    if v is None:
-        return F.lit(None)
-    if isinstance(v, dt.datetime):
-        return F.lit(v.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    if isinstance(v, dt.date):
-        return F.lit(v.strftime("%Y-%m-%d")).cast("date")
-    return F.lit(v)
-
-
-def _prefix_key(cols) -> Column:
-    parts = []
-    for c in cols:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*[p.alias(f"p{i}") for i, p in enumerate(parts)])
-
-
-def _boundary_key(values, types) -> Column:
-    parts = []
-    for v, t in zip(values, types):
-        parts += [F.lit(v is None), _literal(v).cast(t)]
-    return F.struct(*[p.alias(f"p{i}") for i, p in enumerate(parts)])
-
-
-def _chunk_expr(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries <= key, by binary search over sorted boundaries."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(bounds))
-
-
 def ordered_lags(
     df: DataFrame,
     order_cols: list[str],
@@ -71,9 +32,7 @@ def ordered_lags(
     depth: int,
     *,
     scope_col: str | None = None,
-    rows_per_chunk: int = 2_000_000,
-    max_chunks: int = 4096,
-    prefix: int = 2,
+    rows_per_chunk: int | None = None,
     prefix_name: str | None = None,
 ) -> DataFrame:
     """Add ``{value_col}_lag_{k}`` for k in 1..depth over the order of ``order_cols``.
@@ -82,37 +41,20 @@ def ordered_lags(
     rows earlier in the one global sequence, NULL when there is no such row.
     With ``scope_col`` the lag is NULL when that row has a different
     ``scope_col`` value, which makes the sequence per visitor (say) while
-    still splitting a hot visitor over many chunks.
+    still splitting a hot visitor over many chunks. There are as many chunks as
+    shuffle partitions, or as ``rows_per_chunk`` asks for.
     """
     name = prefix_name or value_col
     lag_names = [f"{name}_lag_{k}" for k in range(1, depth + 1)]
-    base = checkpointed(df)
-    n = base.count()
-    chunks = max(1, min(max_chunks, math.ceil(n / rows_per_chunk)))
-    lead = order_cols[:prefix]
     sort = [F.col(c).asc_nulls_last() for c in order_cols]
-
-    if chunks > 1:
-        per_chunk = 32
-        frac = min(1.0, per_chunk * chunks / max(n, 1))
-        sample = (
-            base.select(*lead).sample(False, frac, seed=17).orderBy(*[F.col(c).asc_nulls_last() for c in lead]).collect()
-        )
-        picks, seen = [], set()
-        for i in range(1, chunks):
-            row = tuple(sample[min(len(sample) - 1, i * len(sample) // chunks)]) if sample else None
-            if row is not None and row not in seen:
-                seen.add(row)
-                picks.append(row)
-        types = [base.schema[c].dataType.simpleString() for c in lead]
-        bounds = [_boundary_key(p, types) for p in picks]
-        chunk = _chunk_expr(_prefix_key(lead), bounds) if bounds else F.lit(0)
-        chunks = len(bounds) + 1
-    else:
-        chunk = F.lit(0)
+    chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows_per_chunk:
+        df = checkpointed(df)
+        chunks = max(1, math.ceil(df.count() / rows_per_chunk))
+    base = checkpointed(df.repartitionByRange(chunks, *sort).withColumn("__chunk", F.spark_partition_id()))
 
     keep = [c for c in dict.fromkeys([*order_cols, value_col] + ([scope_col] if scope_col else []))]
-    tagged = base.withColumn("__chunk", chunk.cast("int")).withColumn("__carried", F.lit(False))
+    tagged = base.withColumn("__carried", F.lit(False))
     within = Window.partitionBy("__chunk").orderBy(*sort)
 
     if chunks > 1:

@@ -1,8 +1,9 @@
 """Jobs that write their results: ingest, report backfill and refresh, extracts.
 
-Each registered job writes into a new folder under the session's
-checkpoint folder (``spark.checkpoint.dir``), so a run never touches the
-output of another run, and returns the table read back from storage.
+Each job takes the folder it writes to, so that a rerun or a later refresh
+finds and replaces the earlier output. Without one it writes into a new folder
+under the session's checkpoint folder (``spark.checkpoint.dir``). It returns the
+table read back from storage.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyfunnel.config import ReportConfig, all_sites, config_from_settings
 from skyfunnel.operators.report import REPORT_COLUMNS
@@ -23,62 +23,59 @@ from skyfunnel.sources.ingest import (
     TRACKING_COLUMNS,
     ingest_bookings,
     ingest_tracking,
-    replace_partitions,
+    replace_days,
+    typed_bookings,
+    typed_tracking,
 )
 
 
-def ingest_tracking_events(spark: SparkSession, base: str) -> DataFrame:
+def ingest_tracking_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed, day-partitioned tracking table; malformed payloads go to a quarantine folder."""
-    out = run_folder(spark, "ingest_tracking_events")
-    ingest_tracking(read_tracking(spark, base), f"{out}/tracking_events", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/tracking_events").select(*TRACKING_COLUMNS)
+    out = out or run_folder(spark, "ingest_tracking_events")
+    raw = read_tracking(spark, base)
+    ingest_tracking(raw, f"{out}/tracking_events", f"{out}/quarantine")
+    return spark.read.schema(typed_tracking(raw).schema).parquet(f"{out}/tracking_events").select(*TRACKING_COLUMNS)
 
 
-def ingest_booking_confirmations(spark: SparkSession, base: str) -> DataFrame:
+def ingest_booking_confirmations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed, day-partitioned booking confirmation table."""
-    out = run_folder(spark, "ingest_booking_confirmations")
-    ingest_bookings(read_bookings(spark, base), f"{out}/booking_confirmations")
-    return spark.read.parquet(f"{out}/booking_confirmations").select(*BOOKING_COLUMNS)
+    out = out or run_folder(spark, "ingest_booking_confirmations")
+    raw = read_bookings(spark, base)
+    ingest_bookings(raw, f"{out}/booking_confirmations")
+    return spark.read.schema(typed_bookings(raw).schema).parquet(f"{out}/booking_confirmations").select(*BOOKING_COLUMNS)
 
 
-def write_report_days(report: DataFrame, table: str) -> None:
-    """Store report rows partitioned by day, replacing exactly the days present."""
-    replace_partitions(report, table, "search_date")
+def backfill(spark: SparkSession, base: str, table: str, cfg: ReportConfig, first: dt.date, end: dt.date) -> DataFrame:
+    """Recompute the report for days [first, end), replace those days in ``table`` and return the table.
 
-
-def read_report(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*REPORT_COLUMNS)
-
-
-def backfill(spark: SparkSession, base: str, table: str, cfg: ReportConfig, first: dt.date, end: dt.date) -> None:
-    """Recompute the report for days [first, end) and replace those days in ``table``."""
-    write_report_days(
-        funnel_report(read_tracking(spark, base), read_bookings(spark, base), cfg.with_(start=first, as_of=end)), table
-    )
+    The whole history since ``cfg.start`` is read, whatever ``first`` is: booking totals
+    count from there, and look-back and credit depend on earlier rows.
+    """
+    report = funnel_report(read_tracking(spark, base), read_bookings(spark, base), cfg.with_(as_of=end))
+    replace_days(report, table, "search_date", first, end)
+    return spark.read.schema(report.schema).parquet(table).select(*REPORT_COLUMNS)
 
 
-def daily_refresh(spark: SparkSession, base: str, table: str, cfg: ReportConfig, today: dt.date, days: int = 32) -> None:
+def daily_refresh(spark: SparkSession, base: str, table: str, cfg: ReportConfig, today: dt.date, days: int = 32) -> DataFrame:
     """Recompute the last ``days`` report days before ``today`` and replace them in ``table``.
 
     Bookings credited to an interaction arrive up to 32 calendar days later,
     so the last 32 days are the ones whose numbers can still change.
     """
-    backfill(spark, base, table, cfg, today - dt.timedelta(days=days), today)
+    return backfill(spark, base, table, cfg, today - dt.timedelta(days=days), today)
 
 
-def report_v2_backfill(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def report_v2_backfill(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, table: str | None = None) -> DataFrame:
     """V2 report recomputed over its whole history and stored day-partitioned."""
-    table = run_folder(spark, "report_v2") + "/report"
-    backfill(spark, base, table, cfg, cfg.start, cfg.end)
-    return read_report(spark, table)
+    return backfill(spark, base, table or run_folder(spark, "report_v2") + "/report", cfg, cfg.start, cfg.end)
 
 
-def report_v2_daily_refresh(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """A stored V2 report after a backfill and then the daily refresh of its last 32 days."""
-    table = run_folder(spark, "report_v2") + "/report"
-    backfill(spark, base, table, cfg, cfg.start, cfg.end)
-    daily_refresh(spark, base, table, cfg, cfg.end)
-    return read_report(spark, table)
+def report_v2_daily_refresh(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, table: str | None = None) -> DataFrame:
+    """The stored V2 report with its last 32 days refreshed; without a stored one, it is filled first."""
+    if table is None:
+        table = run_folder(spark, "report_v2") + "/report"
+        backfill(spark, base, table, cfg, cfg.start, cfg.end)
+    return daily_refresh(spark, base, table, cfg, cfg.end)
 
 
 def _settings_configs(spark: SparkSession, base: str) -> list[ReportConfig]:
@@ -97,15 +94,15 @@ def report_all_airlines(spark: SparkSession, base: str) -> DataFrame:
     return funnel_report(read_tracking(spark, base), read_bookings(spark, base), cfg)
 
 
-def dashboard_extracts(spark: SparkSession, base: str) -> DataFrame:
+def dashboard_extracts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Report files in one folder per airline and day, replacing earlier extracts of those days."""
-    out = run_folder(spark, "dashboard_extracts")
+    out = out or run_folder(spark, "dashboard_extracts")
     report = report_all_airlines(spark, base)
     (
-        report.repartition("airline", "search_date")
+        report.hint("rebalance", "airline", "search_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("airline", "search_date")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(*REPORT_COLUMNS)
+    return spark.read.schema(report.schema).parquet(out).select(*REPORT_COLUMNS)

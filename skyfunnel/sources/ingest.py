@@ -8,12 +8,15 @@ job commits, so a stopped run leaves the previous partitions in place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfunnel.functions import cleaning as C
 from skyfunnel.functions.payload import parsed_payload, payload_ok
 from skyfunnel.operators.prepare import typed_events
+from skyfunnel.session import checkpointed
 
 TRACKING_COLUMNS = (
     "event_ts",
@@ -86,7 +89,7 @@ def typed_bookings(raw: DataFrame) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it contains."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)  # splits a large day over several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -95,6 +98,20 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, fmt: str =
     )
 
 
+def replace_days(df: DataFrame, path: str, day_col: str, first: dt.date, end: dt.date) -> None:
+    """Replace the days from ``first`` up to, not including, ``end`` in the table at ``path`` by those rows of ``df``.
+
+    A stored day that has no rows any more is overwritten with none.
+    """
+    in_range = F.col(day_col).between(F.lit(first), F.lit(end - dt.timedelta(days=1)))
+    rows = checkpointed(df.where(in_range))
+    replace_partitions(rows, path, day_col)
+    days = {r[0] for r in rows.select(day_col).distinct().collect()}
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(in_range).select(day_col).distinct()
+    for day in {r[0] for r in stored.collect()} - days:
+        rows.where("false").drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+
+
 def ingest_tracking(raw: DataFrame, table: str, quarantine: str) -> None:
     """Write the typed tracking table and the quarantine folder of malformed payloads."""
     replace_partitions(typed_tracking(raw), table, "event_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from skyfunnel.functions import cleaning as C
 from skyfunnel.operators.prepare import typed_events
+from skyfunnel.plans.common import DEFAULT
 from skyfunnel.plans import analytics, approx
 from skyfunnel.sources import read_bookings, read_tracking
 
@@ -117,8 +118,8 @@ def test_markov_credit_adds_up_to_conversions(spark, sf001):
 
 def test_forecast_covers_next_two_weeks(spark, sf001):
     f = analytics.daily_bookings_forecast(spark, sf001)
-    per_airline = f.groupBy("airline").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert per_airline and all(r.n == 14 for r in per_airline)
+    per_airline = f.groupBy("airline").agg(F.count(F.lit(1)).alias("n"), F.min("forecast_date").alias("first")).collect()
+    assert per_airline and all((r.n, r.first) == (14, DEFAULT.end) for r in per_airline)
 
 
 def test_segments_cover_every_known_visitor(spark, sf001):

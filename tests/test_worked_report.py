@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from rows import bookings, events
 from skyfunnel.config import V1, V2
+from skyfunnel.operators.sequence import popup_origin_two_orders
 from skyfunnel.plans.report import funnel_report
 
 CFG = V2.with_(start=dt.date(2024, 1, 17), as_of=dt.date(2024, 3, 1))
@@ -68,3 +70,25 @@ def test_visitor_scope_keeps_popup_label(spark):
 def test_zero_fill(spark):
     got = _report(spark, CFG.with_(zero_fill=True))
     assert got[(D(2024, 1, 22), "map", "MIA>JFK", "n/a")][-3:] == (0, 0, Decimal("0.00"))
+
+
+def test_two_row_rule_relabels_by_time_then_visitor_order(spark):
+    # module, action, one row back in time, one and two rows back in visitor order, label
+    rows = [
+        ("em-booking-popup", "fsi", "map", "grid", "page", "grid"),
+        ("em-booking-popup", "fsi", "em-booking-popup", "grid", "page", "page"),
+        ("em-booking-popup", "fsi", None, "grid", "page", "em-booking-popup"),
+        ("em-booking-popup-abstract", "fsi", "em-booking-popup", "map", "page", "map"),
+        ("em-booking-popup", "open-booking-popup", "map", "grid", "page", "em-booking-popup"),
+        ("grid", "fsi", "map", "page", "map", "grid"),
+    ]
+    table = spark.createDataFrame(rows, "module string, action string, t1 string, v1 string, v2 string, want string")
+    label = popup_origin_two_orders(*map(F.col, ("module", "action", "t1", "v1", "v2")), V1.popup_modules)
+    assert table.where(~label.eqNullSafe(F.col("want"))).collect() == []
+
+
+def test_v1_reads_very_large_fares(spark):
+    fare = "9" * 35
+    rows = [("2024-01-20 10:00:00", "a", "grid", "fsi", fare), ("2024-01-21 10:00:00", "a", "grid", "fsi", "10.50")]
+    out = funnel_report(events(spark, rows), bookings(spark, BOOKINGS), V1.with_(start=CFG.start, as_of=CFG.as_of)).collect()
+    assert {r.search_date.day: r.avg_searched_fare for r in out} == {20: float(fare), 21: 10.5}
