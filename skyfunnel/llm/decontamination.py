@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ PAD = 0
 BLOCK_BYTES = 16 * 1024 * 1024
 TEXT_AT_ONCE = 4 * 1024 * 1024
 WINDOWS_AT_ONCE = 8192
+STEPS_AT_ONCE = 16
 
 
 def normalised(text: str) -> bytes:
@@ -44,22 +46,40 @@ def anchors(text: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def edits_within(item: bytes, window: bytes) -> int:
-    """The fewest edits that turn ``item`` into some substring of ``window`` (bit-parallel, one step per byte)."""
+@lru_cache(maxsize=4096)
+def _places(item: bytes) -> dict[int, int]:
+    """For each byte value of ``item``, the positions that hold it as set bits."""
     where: dict[int, int] = {}
     for i, c in enumerate(item):
         where[c] = where.get(c, 0) | 1 << i
+    return where
+
+
+def edits_within(item: bytes, window: bytes, limit: int | None = None) -> int:
+    """The fewest edits that turn ``item`` into some substring of ``window`` (bit-parallel, one step per byte).
+
+    With a ``limit``, the walk ends once the bytes left can't bring the edits down to it, as each saves one at
+    most; the answer is then some number above the limit.
+    """
+    where = _places(item)
     every, top = (1 << len(item)) - 1, 1 << len(item) - 1
-    up, down, now = every, 0, len(item)
-    best = now
-    for c in window:
-        same = where.get(c, 0)
-        across = (((same & up) + up) ^ up) | same | down
-        more, less = (down | ~(across | up)) & every, up & across
-        now += bool(more & top) - bool(less & top)
-        best = min(best, now)
-        more, less = more << 1 & every, less << 1 & every
-        up, down = (less | ~((same | down) | more)) & every, more & (same | down)
+    up, down = every, 0
+    best = now = len(item)
+    for first in range(0, len(window), STEPS_AT_ONCE):
+        if limit is not None and min(best, now - (len(window) - first)) > limit:
+            break
+        for c in window[first : first + STEPS_AT_ONCE]:
+            same = where.get(c, 0)
+            across = (((same & up) + up) ^ up) | same | down
+            more, less = (down | ~(across | up)) & every, up & across
+            if more & top:
+                now += 1
+            elif less & top:
+                now -= 1
+                if now < best:
+                    best = now
+            more, less = more << 1 & every, less << 1 & every
+            up, down = (less | ~((same | down) | more)) & every, more & (same | down)
     return best
 
 
@@ -142,7 +162,7 @@ class ItemIndex:
         for (i, start), hit in zip(found, self.similar(joined, found), strict=True):
             if hit:
                 text, limit = self.items[i][1], self.limits[i]
-                edits = edits_within(text, joined[max(0, start - limit) : start + len(text) + limit])
+                edits = edits_within(text, joined[max(0, start - limit) : start + len(text) + limit], limit)
                 if edits <= limit:
                     middle = start + len(text) // 2
                     key = (min(int(np.searchsorted(ends, middle, "right")), len(plain) - 1), i)

@@ -55,6 +55,17 @@ def test_edits_within_a_window():
         assert edits_within(item, window) == min(edit_distance(item, x) for x in pieces)
 
 
+def test_edits_up_to_a_limit():
+    r = random.Random(4)
+    for _ in range(300):
+        item, window = (bytes(r.choice(b"abcdefgh") for _ in range(n)) for n in (r.randint(1, 60), r.randint(0, 120)))
+        if r.random() < 0.5:
+            window = window[:40] + item[: r.randint(1, 60)] + window[40:]
+        every, limit = edits_within(item, window), r.randint(0, 20)
+        within = edits_within(item, window, limit)
+        assert within == every if every <= limit else within > limit
+
+
 def test_planted_benchmark_items(spark):
     r = random.Random(5)
     items = [sentence(500 + i, r.randint(15, 40)) for i in range(20)]
