@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated error; analyses meet their checks."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from skyfunnel.functions import cleaning as C
 from skyfunnel.operators.prepare import typed_events
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.plans import analytics, approx
+from skyfunnel.plans.attribution import last_touch_credit
 from skyfunnel.sources import read_bookings, read_tracking
 
 
@@ -109,13 +111,32 @@ def test_propensity_scores_rank_bookers_first(spark, sf001):
     assert wins / (len(pos) * len(neg)) >= 0.6
 
 
-def test_markov_credit_adds_up_to_conversions(spark, sf001):
+def test_markov_credit_adds_up_to_credited_bookings(spark, sf001):
     credit = analytics.markov_module_attribution(spark, sf001).collect()
-    t = analytics.module_transitions(spark, sf001).where(F.col("to_state") == analytics.CONVERSION).agg(F.sum("transitions")).first()[0]
-    assert abs(sum(r.credited_bookings for r in credit) - t) < 1e-6
+    bookings = last_touch_credit(spark, sf001).where(F.col("booking_id").isNotNull()).count()
+    assert bookings and abs(sum(r.credited_bookings for r in credit) - bookings) < 1e-6
     assert all(r.removal_effect >= -1e-9 for r in credit)
 
 
+def test_journeys_end_at_credited_touches(spark):
+    touch = "visitor string, event_ts timestamp_ntz, module string, action string, route string"
+    rows = [("v", dt.datetime(2024, 2, 1, hour), module, "fsi", None) for hour, module in enumerate(["a", "b", "b", None, "a"])]
+    other = ("w", dt.datetime(2024, 2, 1), "b", "fsi", None)
+    touches = spark.createDataFrame([*rows, rows[0], other], touch)
+    credited = spark.createDataFrame([rows[1], rows[1], other], touch)
+    found = {(x.from_state, x.to_state): x.transitions for x in analytics.journey_steps(touches, credited).collect()}
+    start, bought, gave_up = analytics.START, analytics.CONVERSION, analytics.NO_CONVERSION
+    assert found == {
+        (start, "a"): 1,
+        ("a", "b"): 1,
+        ("b", bought): 3,
+        (start, "b"): 2,
+        ("b", "(none)"): 1,
+        ("(none)", "a"): 1,
+        ("a", gave_up): 1,
+    }
+
+
 def test_forecast_covers_next_two_weeks(spark, sf001):
     f = analytics.daily_bookings_forecast(spark, sf001)
     per_airline = f.groupBy("airline").agg(F.count(F.lit(1)).alias("n"), F.min("forecast_date").alias("first")).collect()
