@@ -60,21 +60,18 @@ def sampled_visitor(col, rate: int = 10) -> F.Column:
 def report_v2_sampled_preview(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, rate: int = 10) -> DataFrame:
     """Daily page views and searches per module estimated from a 1-in-10 visitor sample.
 
-    Every (day, module) of the full report rows is listed; the estimates
-    are ``rate`` times the sampled distinct instants.
+    Every (day, module) that the report's events show has a row, also where no sampled visitor was
+    seen; the estimates are ``rate`` times the sampled distinct instants. Only these instants are kept apart
+    in the shuffle, all other events of a (day, module) fall together.
     """
     raw = read_tracking(spark, base)
-    pv = passive_events(raw, cfg).where(F.col("action") == C.PAGEVIEW).select("search_date", "module", "visitor", "event_ts", F.lit("pv").alias("kind"))
-    fs = interactions(raw, cfg).where(F.col("action") == C.SEARCH).select("search_date", "module", "visitor", "event_ts", F.lit("fsi").alias("kind"))
-    both = pv.unionByName(fs).withColumn("sampled", C.known_visitor("visitor") & sampled_visitor(F.col("visitor"), rate))
-    per_instant = both.groupBy("search_date", "module", "event_ts").agg(
-        F.max((F.col("sampled") & (F.col("kind") == "pv")).cast("int")).alias("pv"),
-        F.max((F.col("sampled") & (F.col("kind") == "fsi")).cast("int")).alias("fs"),
+    columns = ("search_date", "module", "visitor", "event_ts", "action")
+    events = passive_events(raw, cfg).select(*columns).unionByName(interactions(raw, cfg).select(*columns))
+    action, known = F.col("action"), F.coalesce(C.known_visitor("visitor"), F.lit(False))
+    counted = known & sampled_visitor(F.col("visitor"), rate) & action.isin(C.PAGEVIEW, C.SEARCH)
+    instants = events.groupBy("search_date", "module", F.when(counted, F.col("event_ts")).alias("instant")).agg(
+        F.max((counted & (action == C.PAGEVIEW)).cast("int")).alias("pv"), F.max((counted & (action == C.SEARCH)).cast("int")).alias("fs")
     )
-    g = per_instant.groupBy("search_date", "module").agg(F.sum("pv").alias("pv"), F.sum("fs").alias("fs"))
-    return g.select(
-        "search_date",
-        "module",
-        (F.col("pv") * F.lit(float(rate))).alias("pageviews_estimate"),
-        (F.col("fs") * F.lit(float(rate))).alias("searches_estimate"),
+    return instants.groupBy("search_date", "module").agg(
+        (F.sum("pv") * F.lit(float(rate))).alias("pageviews_estimate"), (F.sum("fs") * F.lit(float(rate))).alias("searches_estimate")
     )

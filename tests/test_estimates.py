@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import duck
 from skyfunnel.functions import cleaning as C
-from skyfunnel.operators.prepare import typed_events
+from skyfunnel.operators.prepare import interactions, passive_events, typed_events
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.plans import analytics, approx
 from skyfunnel.plans.attribution import last_touch_credit
@@ -51,7 +51,18 @@ def test_top_routes_are_the_true_top(spark, sf001):
 def test_sampled_preview_lists_every_group(spark, sf001):
     got = approx.report_v2_sampled_preview(spark, sf001)
     assert got.where((F.col("pageviews_estimate") % 10 != 0) | (F.col("searches_estimate") % 10 != 0)).count() == 0
-    assert got.select("search_date", "module").distinct().count() == got.count()
+    raw, group = read_tracking(spark, sf001), ["search_date", "module"]
+    every = passive_events(raw, DEFAULT).select(*group).union(interactions(raw, DEFAULT).select(*group)).distinct()
+    assert sorted(map(str, got.select(*group).collect())) == sorted(map(str, every.collect()))
+
+
+def test_sampling_every_visitor_gives_exact_counts(spark, sf001):
+    raw, group = read_tracking(spark, sf001), ["search_date", "module"]
+    got = approx.report_v2_sampled_preview(spark, sf001, rate=1)
+    views = passive_events(raw, DEFAULT).where((F.col("action") == C.PAGEVIEW) & C.known_visitor("visitor"))
+    wanted = views.groupBy(*group).agg(F.count_distinct("event_ts").cast("double").alias("n")).collect()
+    found = got.where("pageviews_estimate > 0").select(*group, F.col("pageviews_estimate").alias("n")).collect()
+    assert found and sorted(map(str, found)) == sorted(map(str, wanted))
 
 
 def test_identity_components_match_union_find(spark, sf001):
