@@ -41,24 +41,22 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One dictionary per language from a bounded sample of the labelled documents.
 
-    Per language, the ``texts_per_language`` documents with the smallest hash of their id are taken
-    among those of at most ``longest_text`` characters, so the sample doesn't depend on the order of
-    rows. Rows without a label or text are not used. The sample's ids are picked from narrow rows, and
+    Per language, the ``texts_per_language`` documents with the smallest hash of their id are taken, so
+    the sample doesn't depend on the order of rows. Texts over ``longest_text`` characters come after all
+    others, with so many of their first characters. Rows without a label or text are not used. The sample's ids are picked from narrow rows, and
     each task passes on at most that many per language.
     """
-    usable = docs.where(
-        column(lang_col).isNotNull() & column(text_col).isNotNull() & (F.length(column(text_col)) <= longest_text)
-    )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = docs.where(column(lang_col).isNotNull() & column(text_col).isNotNull())
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        usable.select(column(id_col).alias("doc_id"), column(lang_col).alias("lang"))
+        usable.select(column(id_col).alias("doc_id"), column(lang_col).alias("lang"), (F.length(column(text_col)) > longest_text).alias("long"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= texts_per_language)
         .select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("chosen_lang"), "place")
     )
     sample = usable.join(F.broadcast(chosen), (column(id_col) == F.col("chosen_id")) & (column(lang_col) == F.col("chosen_lang")))
     texts: dict[str, list[str]] = {}
-    for row in sample.select("chosen_lang", "place", column(text_col).alias("text")).orderBy("chosen_lang", "place", "text").collect():
+    for row in sample.select("chosen_lang", "place", F.substring(column(text_col), 1, longest_text).alias("text")).orderBy("chosen_lang", "place", "text").collect():
         texts.setdefault(row.chosen_lang, []).append(letters_only(row.text))
     return {lang: "\n".join(found).encode()[:dictionary_bytes] for lang, found in texts.items()}
 

@@ -29,6 +29,13 @@ def test_held_out_languages(spark):
     assert in_known_language(docs, known).count() >= 0.95 * len(tested)
 
 
+def test_language_with_long_texts_alone(spark):
+    rows = [(i, made_up(lang, i, 3000 if lang == "fr" else 60), lang) for i in range(12) for lang in SYLLABLES]
+    known = learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(known) == set(SYLLABLES)
+    assert closest_language(made_up("fr", 1000), tuple(known.items()))[0] == "fr"
+
+
 def test_texts_without_language(spark):
     known = {"en": b"the thing and the other", "fr": b"eau que les autres"}
     odd = {r.doc_id: r for r in with_language(documents(spark, ODD_TEXTS), known).collect()}
