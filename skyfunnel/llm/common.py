@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -44,6 +45,22 @@ def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.
             yield batch.slice(start, rows)
 
 
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def word_lists(data: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of ``data`` between white space, in lists made from about ``size`` bytes each.
+
+    A text of any length thus takes little more room than itself.
+    """
+    start = 0
+    while start < len(data):
+        cut = SPACE.search(data, start + size) if start + size < len(data) else None
+        end = cut.start() if cut else len(data)
+        yield data[start:end].split()
+        start = end
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as compressed Parquet below the shared checkpoint folder and read again.
 
