@@ -182,6 +182,11 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return (F.greatest(bits, F.abs(F.col(f"{a}.size") - F.col(f"{b}.size"))) * (100 + percent)) <= sizes * (100 - percent)
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """The rows, to be sent to all tasks if there are few enough of them."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar."""
 
@@ -196,9 +201,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     sketch = sets.select("node", "size", "bitmap")
     near = pairs.join(sketch.alias("x"), F.col("a") == F.col("x.node")).join(sketch.alias("y"), F.col("b") == F.col("y.node"))
-    near = near.where(_may_be_similar("x", "y", percent)).select("a", "b")
-    x, y = (sets.select(F.col("node").alias(end), F.col("elements").alias(f"of_{end}")) for end in "ab")
-    return near.join(x, "a").join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(intersect, "a long, b long")
+    near = checkpointed(near.where(_may_be_similar("x", "y", percent)).select("a", "b"))
+    # Sets are wide, so only those that a pair needs are moved.
+    x = sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a")).join(_few(near), "a")
+    y = sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b")).join(_few(near.select("b").distinct()), "b", "left_semi")
+    return x.join(y, "b").select("a", "b", "of_a", "of_b").mapInArrow(intersect, "a long, b long")
+
+
+def _different_tiles(members: DataFrame) -> DataFrame:
+    """The members of one tile for each group of tiles that hold the same sets; near copies share most of theirs."""
+    held = members.groupBy("tile").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("which"))
+    return members.join(held.groupBy("sets", "which").agg(F.min("tile").alias("tile")).where("sets > 1").select("tile"), "tile")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
@@ -250,9 +263,9 @@ def similar_documents(
     texts = id_and_text(docs, id_col, text_col)
     rows = stored(_dealt(texts, words, percent), "shingle-tiles")
     nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    members = checkpointed(_shared_tiles(rows).join(nodes, "digest").select("tile", "node").distinct())
-    candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    candidates = F.broadcast(candidates) if candidates.count() <= FEW_IDS else candidates
+    members = stored(_shared_tiles(rows).join(nodes, "digest").select("tile", "node").distinct(), "shared-tiles")
+    members = checkpointed(_different_tiles(members))
+    candidates = _few(members.select(F.col("node").alias("doc_id")).distinct())
     sets = stored(_sets(texts.join(candidates, "doc_id", "left_semi"), words), "shingle-sets")
     links = _links(members, sets, percent)
     if links is not None:

@@ -7,8 +7,9 @@ then verified on the original spellings.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -83,39 +84,71 @@ def word_counts(docs: DataFrame, typo_rate: int | None = None, id_col: str = "do
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def neighbourhood(word: str, symbols: int) -> tuple[int, np.ndarray]:
-    """Hash of a word's reduced spelling, and of all reduced spellings at most one edit from it."""
-    letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+def _hashed(words: list[str], length: int, spellings: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """For words of one length: their letters as symbols, the running hashes of these, and the number of symbols.
+
+    The symbols are as many as give words of ``length`` letters about ``spellings`` reduced spellings.
+    """
+    symbols = max(2, math.ceil(spellings ** (1 / length)))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64).reshape(len(words), -1)
     reduced = (letters * np.uint64(2654435761) >> np.uint64(16)) % np.uint64(symbols) + np.uint64(1)
-    size = len(reduced)
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, STEP, np.uint64)]), dtype=np.uint64)
-    before = np.concatenate([[np.uint64(0)], np.cumsum(reduced * powers[:-1], dtype=np.uint64)])
-    whole = before[-1]
-    every = np.arange(1, symbols + 1, dtype=np.uint64)[:, None]
-    shorter = before[:-1] + (whole - before[1:]) * np.uint64(STEP_BACK)
-    replaced = whole + (every - reduced) * powers[:-1]
-    longer = before + every * powers + (whole - before) * np.uint64(STEP)
-    return int(whole.view(np.int64)), np.unique(np.concatenate([shorter, replaced.ravel(), longer.ravel()])).view(np.int64)
+    sums = np.cumsum(reduced * _powers(letters.shape[1]), axis=1, dtype=np.uint64)
+    return reduced, np.concatenate([np.zeros((len(words), 1), np.uint64), sums], axis=1), symbols
+
+
+def _powers(size: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(size - 1, STEP, np.uint64)), dtype=np.uint64)
 
 
-def _reduced(words: DataFrame, symbols: int) -> DataFrame:
-    """The words with the hash of their reduced spelling and its one-edit ``neighbours``."""
+def reduced_spellings(words: list[str], spellings: int) -> np.ndarray:
+    """Hashes of the reduced spellings of words of one length."""
+    return _hashed(words, len(words[0]), spellings)[1][:, -1]
 
-    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def neighbourhoods(words: list[str], spellings: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all reduced spellings at most one edit from words of one length, with each one's place in ``words``.
+
+    An edit between two words has two sides and is written out from one of them: a letter more or less by the longer
+    word, a replaced letter by the word with the lower symbol.
+    """
+    size = len(words[0])
+    reduced, sums, symbols = _hashed(words, size, spellings)
+    own = sums[:, -1:]
+    every = np.arange(2, symbols + 1, dtype=np.uint64)[:, None, None]
+    replaced = np.where(every > reduced, own + (every - reduced) * _powers(size), own)
+    found = [own, *replaced]
+    if size > 1:
+        sums = _hashed(words, size - 1, spellings)[1]
+        found.append(sums[:, :-1] + (sums[:, -1:] - sums[:, 1:]) * np.uint64(STEP_BACK))
+    keys = np.sort(np.concatenate(found, axis=1), axis=1)
+    places, columns = np.nonzero(np.concatenate([np.ones((len(words), 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1))
+    return places, keys[places, columns]
+
+
+def _keyed(words: DataFrame, keys: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """The words with each of their ``keys``, which are made for words of one length at a time."""
+
+    def key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
-            found = [neighbourhood(word, symbols) for word in batch.column(0).to_pylist()]
-            columns = [*batch.columns, pa.array([own for own, _ in found], pa.int64()), pa.array([near for _, near in found], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "reduced", "neighbours"])
+            texts = batch.column(0).to_pylist()
+            by_length: dict[int, list[int]] = {}
+            for place, word in enumerate(texts):
+                by_length.setdefault(len(word), []).append(place)
+            for held in by_length.values():
+                places, found = keys([texts[i] for i in held])
+                rows = batch.take(pa.array(np.array(held)[places]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found.view(np.int64))], names=["word", "n", "spelling"])
 
-    return words.select("word", "n").mapInArrow(reduce, "word string, n long, reduced long, neighbours array<long>")
+    return words.select("word", "n").mapInArrow(key, "word string, n long, spelling long")
 
 
-def near_words(words: DataFrame, symbols: int) -> DataFrame:
-    """Each word with every other word exactly one inserted, deleted or replaced letter away: ``word``, ``n``, ``near``, ``near_n``."""
-    reduced = checkpointed(_reduced(words, symbols))
-    keys = reduced.select("word", "n", F.explode("neighbours").alias("reduced"))
-    met = keys.join(reduced.select("reduced", F.col("word").alias("near"), F.col("n").alias("near_n")), "reduced")
-    return met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+def near_words(words: DataFrame, spellings: int) -> DataFrame:
+    """Each word with every other word exactly one inserted, deleted or replaced letter away: ``word``, ``near``, ``near_n``."""
+    around = _keyed(words.where("word != ''"), lambda held: neighbourhoods(held, spellings))
+    vocabulary = _keyed(words.where("word != ''"), lambda held: (np.arange(len(held)), reduced_spellings(held, spellings)))
+    met = around.join(vocabulary.toDF("near", "near_n", "spelling"), "spelling").where(F.levenshtein("word", "near", 1) == 1)
+    back = met.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return met.select("word", "near", "near_n").unionByName(back).distinct()
 
 
 def with_roots(forms: DataFrame) -> DataFrame:
@@ -132,27 +165,27 @@ def with_roots(forms: DataFrame) -> DataFrame:
             return steps
 
 
-def spelling_variants(counts: DataFrame, least_count: int = LEAST_COUNT, times: int = TIMES, symbols: int | None = None) -> DataFrame:
+def spelling_variants(counts: DataFrame, least_count: int = LEAST_COUNT, times: int = TIMES, spellings: int | None = None) -> DataFrame:
     """One row per word that occurs ``least_count`` times or more: ``word``, ``form``, ``root``, ``n``, ``n_near``, ``form_n``.
 
     ``counts`` has a row per ``word`` with its occurrences ``n``. A word's form is its most frequent near word
     (of equal ones the first in code-point order), if that occurs at least ``times`` as often (more than
     once); ``root`` is where the forms lead from the word. Null words are left out.
 
-    Letters are reduced to ``symbols`` symbols. By default they grow with the fifth root of the number of words, so
-    that words of five letters have reduced spellings enough to stay apart at any size of the vocabulary.
+    ``spellings`` is how many reduced spellings words of each length have at least, by default as many as there
+    are words, so that a spelling stands for few words at any size of the vocabulary.
     """
     if times <= 1:
         raise ValueError("a form must occur more often than its variant")
     words = checkpointed(counts.where(F.col("word").isNotNull() & (F.col("n") >= least_count)))
-    symbols = symbols or 4 + round(words.count() ** 0.2)
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near")).alias("best")
-    found = near_words(words, symbols).groupBy("word", "n").agg(F.count("*").alias("n_near"), best)
+    near = near_words(words, spellings or words.count()).groupBy("word").agg(F.count("*").alias("n_near"), best)
     frequent = -F.col("best.minus_n") >= times * F.col("n")
-    found = checkpointed(found.select("word", "n_near", F.when(frequent, F.col("best.near")).alias("form"), F.when(frequent, -F.col("best.minus_n")).alias("form_n")))
+    form, form_n = F.when(frequent, F.col("best.near")), F.when(frequent, -F.col("best.minus_n"))
+    found = words.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), form.alias("form"), form_n.alias("form_n"))
+    found = checkpointed(found)
     roots = with_roots(found.where("form is not null"))
-    placed = words.join(found, "word", "left").join(roots, "word", "left")
-    return placed.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), "form_n")
+    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def document_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

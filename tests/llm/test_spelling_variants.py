@@ -61,7 +61,7 @@ def test_equals_comparing_all_words(spark):
     want = plain_counts(texts, 7)
     assert {x.word: x.n for x in counts.collect()} == want
     expected = plain_variants(want)
-    assert rows(spelling_variants(counts)) == rows(spelling_variants(counts, symbols=2)) == expected
+    assert rows(spelling_variants(counts)) == rows(spelling_variants(counts, spellings=1)) == expected
     assert any(form for form, *_ in expected.values())
     assert {x.word: x.n for x in word_counts(docs).collect()} == plain_counts(texts, 0)
 
