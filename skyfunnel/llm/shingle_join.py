@@ -9,6 +9,7 @@ bound the overlap from above, then by intersecting the sorted shingles.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 BITMAP_WORDS = 16
 #: Rounds in which a tile's members are held against one of them, before all that are still apart are compared.
-HEAD_ROUNDS = 4
+HEAD_ROUNDS = 3
 #: Documents whose ids may be sent to all tasks (8 bytes each).
 FEW_IDS = 1_000_000
 #: Equal sets that one task remembers, so that copies are dealt into tiles once.
@@ -214,34 +215,34 @@ def _different_tiles(members: DataFrame) -> DataFrame:
     return members.join(held.groupBy("sets", "which").agg(F.min("tile").alias("tile")).where("sets > 1").select("tile"), "tile")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Enough links between similar sets to connect all that are connected.
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links ``a``, ``b`` between similar sets to connect all that are connected.
 
     Comparing all members of a tile would take the square of their number. They are held against one member first,
-    another one each round; of those that are linked by then, no two need comparing. What is left apart is
-    compared in full, so no link is lost.
+    another one each round. Linked sets take over the smaller of their labels, so sets with the same label are
+    connected and need no comparing. What is left apart is compared in full, so no link is lost.
     """
-    links, placed = None, members.withColumn("component", F.col("node"))
-    for number in range(HEAD_ROUNDS + 1):
-        head = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(number))).alias("head")
-        apart = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), head).where("low != high")
-        placed = checkpointed(placed.join(apart.select("tile", "head"), "tile"))
-        if placed.isEmpty():
-            break
-        if number < HEAD_ROUNDS:
-            pairs = placed.where("component != head.component").select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
-        else:
-            known = placed.drop("head").join(sets.select("node", "size", "bitmap"), "node")
-            x, y = known.alias("x"), known.alias("y")
-            meet = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar("x", "y", percent)
-            pairs = x.join(y, meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    links, labels = [], checkpointed(members.select("node").distinct().withColumn("label", F.col("node")))
+    for number in range(HEAD_ROUNDS):
+        placed = members.join(labels, "node")
+        head = F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(number))).alias("head")
+        apart = placed.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), head).where("low != high")
+        pairs = placed.join(apart.select("tile", "head"), "tile").where("label != head.label")
+        pairs = pairs.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
         found = checkpointed(_similar(pairs, sets, percent))
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            linked = connected_components(links, "a", "b").withColumnRenamed("component", "reached")
-            placed = placed.join(linked, "node", "left").withColumn("component", F.coalesce("reached", "node"))
-        placed = placed.select("tile", "node", "component")
-    return links
+        links.append(found)
+        ends = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        taken = ends.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("taken"))
+        labels = checkpointed(labels.join(taken, "node", "left").select("node", F.least("label", "taken").alias("label")))
+    known = reduce(DataFrame.unionByName, links)
+    labels = labels.drop("label").join(connected_components(known, "a", "b"), "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+    placed = members.join(labels, "node")
+    apart = placed.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    placed = placed.join(apart.select("tile"), "tile").join(sets.select("node", "size", "bitmap"), "node")
+    x, y = placed.alias("x"), placed.alias("y")
+    meet = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.label") < F.col("y.label")) & _may_be_similar("x", "y", percent)
+    pairs = x.join(y, meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    return known.unionByName(_similar(pairs, sets, percent))
 
 
 def similar_documents(
@@ -267,12 +268,8 @@ def similar_documents(
     members = checkpointed(_different_tiles(members))
     candidates = _few(members.select(F.col("node").alias("doc_id")).distinct())
     sets = stored(_sets(texts.join(candidates, "doc_id", "left_semi"), words), "shingle-sets")
-    links = _links(members, sets, percent)
-    if links is not None:
-        linked = connected_components(links, "a", "b")
-        nodes = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
-    else:
-        nodes = nodes.withColumnRenamed("node", "component_id")
+    linked = connected_components(_links(members, sets, percent), "a", "b")
+    nodes = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     own = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     return rows.drop("tiles").join(nodes, "digest", "left").select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 

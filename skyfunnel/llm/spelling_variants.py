@@ -147,8 +147,8 @@ def near_words(words: DataFrame, spellings: int) -> DataFrame:
     around = _keyed(words.where("word != ''"), lambda held: neighbourhoods(held, spellings))
     vocabulary = _keyed(words.where("word != ''"), lambda held: (np.arange(len(held)), reduced_spellings(held, spellings)))
     met = around.join(vocabulary.toDF("near", "near_n", "spelling"), "spelling").where(F.levenshtein("word", "near", 1) == 1)
-    back = met.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return met.select("word", "near", "near_n").unionByName(back).distinct()
+    there, back = F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return met.select(F.inline(F.array(there, back))).distinct()
 
 
 def with_roots(forms: DataFrame) -> DataFrame:
