@@ -38,20 +38,32 @@ _STRICT = {
 }
 
 
+# A number outside strings, after whole strings and other characters since the last number.
+_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+_END = "end of payload"
+
+
+def _closing(c: Column) -> Column:
+    """A mark of this very payload, which the payload cannot hold itself."""
+    return F.xxhash64(c).cast("string")
+
+
 def parsed_payload(col: str | Column = "variables", keys=PAYLOAD_KEYS) -> Column:
-    """The payload's string fields, as the single element of an array.
+    """The payload's string fields, as the first of two elements of an array.
 
-    The text is read between brackets, so whatever follows the object either breaks the array or adds to it.
+    The text is read between a bracket and a closing mark, so whatever follows the object breaks the array, adds to it
+    or hides the mark.
     """
     c = F.col(col) if isinstance(col, str) else col
-    fields = T.StructType([T.StructField(k, T.StringType()) for k in keys or PAYLOAD_KEYS[:1]])
-    return F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(fields), _STRICT)
+    fields = T.StructType([T.StructField(k, T.StringType()) for k in (*keys, _END)])
+    return F.from_json(F.concat(F.lit("["), c, F.lit(f',{{"{_END}":"'), _closing(c), F.lit('"}]')), T.ArrayType(fields), _STRICT)
 
 
 def payload_ok(raw: str | Column, parsed: Column) -> Column:
     """True when the raw payload is a strict JSON object; False otherwise, NULL included."""
     r = F.col(raw) if isinstance(raw, str) else raw
-    return F.coalesce(r.isNotNull() & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull() & r.rlike(r"^\s*\{"), F.lit(False))
+    closed = F.get(parsed, F.lit(1))[_END] == _closing(r)
+    return F.coalesce(r.isNotNull() & (F.size(parsed) == 2) & closed & F.get(parsed, F.lit(0)).isNotNull() & r.rlike(r"^\s*\{"), F.lit(False))
 
 
 def payload_value(raw: str | Column, parsed: Column, key: str) -> Column:
@@ -59,9 +71,11 @@ def payload_value(raw: str | Column, parsed: Column, key: str) -> Column:
     r = F.col(raw) if isinstance(raw, str) else raw
     ok = payload_ok(r, parsed)
     value = F.get(parsed, F.lit(0))[key]
-    # The parser rewrites unquoted numbers (120.50 as 120.5), so those are taken from the text.
-    number = F.regexp_extract(r, f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
-    value = F.when(value.rlike("^-?[0-9]") & (number != ""), number).otherwise(value)
+    # The parser rewrites unquoted numbers (120.50 as 120.5). Where the value may be one, the payload is read again with
+    # its numbers between quotes.
+    quoted = F.from_json(F.regexp_replace(r, _NUMBER, '$1"$2"'), T.StructType([T.StructField(key, T.StringType())]), _STRICT)[key]
+    number = value.rlike("^-?[0-9]") & r.rlike(f'"{key}"\\s*:\\s*-?[0-9]')
+    value = F.when(number, quoted).otherwise(value)
     return F.when(r.isNull(), F.lit(None).cast("string")).when(
         ok, F.coalesce(value, F.lit(""))
     ).otherwise(F.lit(""))

@@ -22,6 +22,11 @@ from skyfunnel.operators.report import (
 )
 from skyfunnel.sources import read_bookings, read_tracking
 
+# The report's columns as a stored table has them.
+REPORT_SCHEMA = """search_date date, airline string, page_type string, site_edition string, module string, device string,
+    url string, route string, booked_route string, avg_searched_fare double, impressions long, pageviews long, searches long,
+    popup_opens long, other_events long, bookings long, passengers long, revenue_usd decimal(38,2), total_bookings long"""
+
 # The tables cover events up to the end of March 2024; reports run "as of"
 # the first day after that, so a rerun gives the same numbers every day.
 AS_OF = dt.date(2024, 4, 1)

@@ -33,6 +33,15 @@ def test_payload_texts(spark):
         '{"tpu":120.50}': "120.50",
         '{"tpu":1e2}': "1e2",
         '{"tpu" : "120.50", "x":{"y":1}} ': "120.50",
+        '{"tpu":"99","x":{"tpu":7}}': "99",
+        '{"x":{"tpu":7},"tpu":"99"}': "99",
+        '{"x":{"tpu":7},"tpu":99.50}': "99.50",
+        '{"x":"\\"tpu\\":5, 6","tpu":-0.10,"y":[1,{"tpu":2}]}': "-0.10",
+        '{"x":{"tpu":7}}': "",
+        '{"tpu":{"tpu":7}}': '{"tpu":7}',
+        '{"tpu":"1"}]': "",
+        '{"tpu":"1"}] trailing': "",
+        '{"tpu":"1"},{"end of payload":"1"}] trailing': "",
         '{"tpu":"a"} junk': "",
         '{"tpu":"a"}{"tpu":"b"}': "",
         '{"tpu":"a"},{"tpu":"b"}': "",
@@ -43,7 +52,7 @@ def test_payload_texts(spark):
     }
     found = with_payload(spark.createDataFrame([(t,) for t in texts], "variables string"), keys=("tpu",), ok_name="ok").collect()
     assert {r.variables: r.tpu for r in found} == texts
-    assert {r.variables for r in found if r.ok} == {t for t, value in texts.items() if value} | {"{}"}
+    assert {r.variables for r in found if r.ok} == {t for t, value in texts.items() if value} | {"{}", '{"x":{"tpu":7}}'}
 
 
 def test_long_chain_is_one_component(spark):
