@@ -7,11 +7,11 @@ smallest result names the language. A narrow lead over the runner-up rejects the
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from skyfunnel.llm.common import column, few_rows, read_table
 UNDETERMINED = "und"
 MIN_LEAD = 0.005
 BLOCK_BYTES = 512
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters_only(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -13,6 +14,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from skyfunnel.llm.common import few_rows, id_and_text, read_table, stored, tokenizer_file
 
@@ -20,6 +22,10 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+#: The same vocabulary for the ``tokenizers`` library. It is slower, but takes white space of any length.
+LIBRARY = "byte_bpe_50k.json"
+LONG_SPACE = 100_000
+SPACE = re.compile(r"\s+")
 END = 1
 SEQUENCE = 2048
 OPEN_WINDOWS = 64
@@ -123,6 +129,18 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte BPE", pat_str=WORDS, mergeable_ranks=known, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def _library(vocabulary: bytes) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary.decode())
+
+
+def token_ids(text: str, ranks: bytes, vocabulary: bytes) -> np.ndarray:
+    """The text's ids. Splitting off white space takes stack space for each character, so long runs go to the other library."""
+    if len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in SPACE.finditer(text)):
+        return np.array(_library(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+    return _encoding(ranks).encode_to_numpy(text, allowed_special="all")
+
+
 def packed_sequences(
     docs: DataFrame,
     ranks: bytes,
@@ -131,6 +149,7 @@ def packed_sequences(
     end_id: int = END,
     id_col: str = "doc_id",
     text_col: str = "text",
+    vocabulary: bytes | None = None,
 ) -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``, ``ids``.
 
@@ -141,15 +160,16 @@ def packed_sequences(
     the fullest is topped up with its head and leaves. A task ends with at most one unfilled
     sequence; these few are packed once more, so only about one sequence per ``PIECES_PER_TASK`` of their pieces
     needs padding.
+
+    ``vocabulary`` is that of ``ranks`` as the ``tokenizers`` library reads it, by default ``LIBRARY`` from the tokenizer folder.
     """
+    vocabulary = vocabulary or tokenizer_file(LIBRARY)
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
-
         def pieces() -> Iterator[Piece]:
             for batch in few_rows(batches):
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), np.uint32(end_id))
+                    ids = np.append(token_ids(text, ranks, vocabulary), np.uint32(end_id))
                     yield Piece(doc_id, 0, ids, len(ids))
 
         return _packed(pieces(), size, windows, TaskContext.get().partitionId() << 32, keep_last=False)

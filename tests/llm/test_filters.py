@@ -40,7 +40,8 @@ def test_texts_without_language(spark):
     known = {"en": b"the thing and the other", "fr": b"eau que les autres"}
     odd = {r.doc_id: r for r in with_language(documents(spark, ODD_TEXTS), known).collect()}
     assert [odd[i].lang_pred for i in range(4)] == ["und"] * 4
-    assert closest_language("123 ?!", tuple(known.items())) == ("und", 0.0)
+    for text in ("123 ?!", "½", "②", "x²"[1:], "Ⅷ", "٣", "_"):
+        assert closest_language(text, tuple(known.items())) == ("und", 0.0)
     assert in_known_language(documents(spark, ["42", None, "", "the thing and"]), known).count() == 1
     assert with_language(documents(spark, ["a"]).where("false"), known).collect() == []
 

@@ -46,3 +46,8 @@ def test_one_window_and_empty_table(spark):
     docs = documents(spark, texts)
     check_round_trip(packed_sequences(docs, tokenizer_file(RANKS), size=64, windows=1).collect(), texts, 64)
     assert packed_sequences(docs.where("false"), tokenizer_file(RANKS)).collect() == []
+
+
+def test_very_long_white_space(spark):
+    texts = ["one" + " " * 2_000_000 + "two", "\n" * 1_500_000, " \t\r\n" * 300_000 + "<|endoftext|> end", "short " + " " * 99_999 + "x"]
+    check_round_trip(packed_sequences(documents(spark, texts), tokenizer_file(RANKS)).collect(), texts, 2048)
