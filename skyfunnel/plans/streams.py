@@ -2,9 +2,9 @@
 
 Each job reads the raw table as a file stream (its Parquet files in the
 folder), processes everything available, stops, and returns the stored
-result. Checkpoints and outputs live in a new folder of the session's
-checkpoint folder; starting the same job again on that folder resumes
-where it stopped.
+result. Checkpoints and outputs live in the folder ``out``; starting the
+same job again with that folder resumes where it stopped and reads only what
+has arrived since. Without it, a new folder below the session's checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -28,44 +28,44 @@ def _bookings(spark, base):
     return S.booking_stream(spark, base, f"{BOOKINGS}.parquet")
 
 
-def stream_tracking_ingest(spark: SparkSession, base: str) -> DataFrame:
+def stream_tracking_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Arriving tracking rows appended to the typed table; malformed payloads quarantined."""
-    out = run_folder(spark, "stream_tracking_ingest")
+    out = out or run_folder(spark, "stream_tracking_ingest")
     S.run_until_caught_up(*S.stream_ingest_tracking(_events(spark, base), f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").select(*TRACKING_COLUMNS)
 
 
-def stream_booking_dedupe(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def stream_booking_dedupe(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """Distinct priced booking firings of one airline, each emitted once."""
-    out = run_folder(spark, "stream_booking_dedupe")
+    out = out or run_folder(spark, "stream_booking_dedupe")
     S.run_until_caught_up(S.stream_dedupe_bookings(_bookings(spark, base), cfg, f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table")
 
 
-def stream_passive_funnel(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def stream_passive_funnel(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """Daily passive funnel kept current as tracking rows arrive."""
-    out = run_folder(spark, "stream_passive_funnel")
+    out = out or run_folder(spark, "stream_passive_funnel")
     S.run_until_caught_up(S.stream_passive_funnel(_events(spark, base), cfg, f"{out}/increments", f"{out}/published", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/published").select(*S.PASSIVE_KEYS, "impressions", "pageviews")
 
 
-def stream_payload_quality(spark: SparkSession, base: str) -> DataFrame:
+def stream_payload_quality(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per-airline, per-day payload quality counts kept current."""
-    out = run_folder(spark, "stream_payload_quality")
+    out = out or run_folder(spark, "stream_payload_quality")
     S.run_until_caught_up(S.stream_payload_quality(_events(spark, base), f"{out}/increments", f"{out}/published", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/published").select("airline", "event_date", *S.QUALITY_MEASURES)
 
 
-def stream_airline_booking_totals(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def stream_airline_booking_totals(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """Exact distinct booking-id totals per airline kept current."""
-    out = run_folder(spark, "stream_airline_booking_totals")
+    out = out or run_folder(spark, "stream_airline_booking_totals")
     S.run_until_caught_up(S.stream_airline_booking_totals(_bookings(spark, base), cfg.booking_totals_start, f"{out}/increments", f"{out}/checkpoint"))
     return S.booking_totals(spark, f"{out}/increments")
 
 
-def stream_last_touch_credit(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def stream_last_touch_credit(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """Last-touch credit kept current as interactions and bookings arrive."""
-    out = run_folder(spark, "stream_last_touch_credit")
+    out = out or run_folder(spark, "stream_last_touch_credit")
     S.run_until_caught_up(
         S.stream_last_touch_credit(_events(spark, base), _bookings(spark, base), cfg, f"{out}/history", f"{out}/credits", f"{out}/checkpoint")
     )

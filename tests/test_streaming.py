@@ -64,3 +64,14 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf001):
     got = rows_of_spark(spark.read.parquet(out2))
     want = rows_of_spark(bookings.dedupe_bookings(spark, sf001))
     assert got == want
+
+
+@pytest.mark.parametrize("stream_job", [p[0] for p in PAIRS], ids=[p[0].__name__ for p in PAIRS])
+def test_registered_job_resumes_at_its_destination(spark, sf001, tmp_path, stream_job):
+    """A second start at the same destination finds nothing new, so it returns the same rows without counting any twice."""
+    base, out = sf001.replace("sf0.01", "sf0.001"), str(tmp_path)
+    first = rows_of_spark(stream_job(spark, base, out=out))
+    commits = {str(p) for p in tmp_path.rglob("commits/*") if p.name.isdigit()}
+    assert first and commits
+    assert rows_of_spark(stream_job(spark, base, out=out)) == first
+    assert {str(p) for p in tmp_path.rglob("commits/*") if p.name.isdigit()} == commits
