@@ -133,10 +133,17 @@ class VisitorTimeline:
         """Calendar day of a bucket (buckets never straddle midnight)."""
         return F.date_from_unix_date(F.floor(bucket * F.lit(self.bucket_seconds) / 86400).cast("int"))
 
+    @cached_property
+    def _bookers(self) -> DataFrame:
+        return self.bookings.where(F.col("visitor").isNotNull()).select(*KEYS).distinct()
+
     @cached_property
     def _stream(self) -> DataFrame:
-        """Events (kind 1) and bookings (kind 0) as one frame with their bucket."""
-        ev = self.events.select(
+        """Events (kind 1) and bookings (kind 0) as one frame with their bucket.
+
+        Most visitors never book; their events stay out.
+        """
+        ev = self.events.join(self._bookers, list(KEYS), "left_semi").select(
             *KEYS,
             F.col("event_ts").alias("ts"),
             F.lit(1).alias("kind"),
@@ -280,7 +287,7 @@ class VisitorTimeline:
 
         matches = bookings through the end of (event day + window) minus
         bookings up to the event's instant, both looked up on the carried
-        per-bucket counts.
+        per-bucket counts. Events of visitors without bookings have none. This reads ``events`` a second time.
         """
         ib = self._in_bucket.where(F.col("kind") == 1).select(*KEYS, "bucket", F.col("cand.ev").alias("event"), "bookings_here")
         b = self._buckets
@@ -296,8 +303,12 @@ class VisitorTimeline:
             *KEYS, "bucket", "cum_before", F.coalesce("cum_end", F.lit(0)).alias("cum_end")
         )
         j = ib.join(per_bucket, [*KEYS, "bucket"], "left")
-        return j.select(
+        matched = j.select(
             *KEYS,
             "event",
             (F.col("cum_end") - F.col("cum_before") - F.col("bookings_here")).alias("matches"),
         )
+        others = self.events.join(self._bookers, list(KEYS), "left_anti")
+        return matched.unionByName(
+            others.select(*KEYS, F.struct(*[F.col(c) for c in self.event_cols]).alias("event"), F.lit(0).cast("long").alias("matches"))
+        )

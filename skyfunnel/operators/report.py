@@ -14,7 +14,8 @@ from skyfunnel.functions import cleaning as C
 from skyfunnel.functions import sites as S
 from skyfunnel.operators.attribution import VisitorTimeline, content_order
 from skyfunnel.operators.prepare import EVENT_COLUMNS
-from skyfunnel.operators.sequence import ordered_lags, popup_origin, popup_origin_two_orders
+from skyfunnel.operators.sequence import ordered_lags, popup_origin, popup_origin_two_orders, popup_search
+from skyfunnel.session import checkpointed
 
 MEASURES = ("bookings", "passengers", "revenue")
 ROW_COLUMNS = (*EVENT_COLUMNS, "booked_route", *MEASURES)
@@ -58,7 +59,7 @@ def credited_rows(interactions: DataFrame, bookings: DataFrame, cfg: ReportConfi
       when some of its pairs (or its unmatched copies) credit nothing. Its
       copies times its matching bookings is the number of pair rows.
     """
-    contents = distinct_interactions(interactions)
+    contents = checkpointed(distinct_interactions(interactions))
     cols = (*EVENT_COLUMNS, "copies")
     tl = VisitorTimeline(contents, bookings, cols, S.window_days(cfg), cfg.bucket_seconds)
     wins = tl.credited()
@@ -168,7 +169,8 @@ def relabel_popup_searches(rows: DataFrame, cfg: ReportConfig, **lag_options) ->
         scope = "airline" if multi else None
     src = rows.withColumn("__scope", F.struct("airline", "visitor")) if scope == "__scope" else rows
     airline = F.col("airline")
-    popup_modules = S.setting(cfg, "popup_modules", airline)
+    popup_modules = S.setting(cfg, "popup_modules", airline) if multi else cfg.popup_modules
+    lag_options["wanted"] = popup_search(F.col("module"), F.col("action"), popup_modules)
     if cfg.relabel == "v1":
         depth = max(2, cfg.widest("lookback"))
         by_visitor = ordered_lags(src, [*lead, *VISITOR_ORDER], "module", depth, scope_col=scope, **lag_options)
@@ -181,7 +183,7 @@ def relabel_popup_searches(rows: DataFrame, cfg: ReportConfig, **lag_options) ->
             F.col("time_module_lag_1"),
             F.col("module_lag_1"),
             F.col("module_lag_2"),
-            popup_modules if multi else cfg.popup_modules,
+            popup_modules,
         )
         return both.withColumn("module", new).select(*rows.columns)
     depth = cfg.widest("lookback")
@@ -190,7 +192,7 @@ def relabel_popup_searches(rows: DataFrame, cfg: ReportConfig, **lag_options) ->
     if multi:
         lookback = S.setting(cfg, "lookback", airline)
         lags = [F.when(F.lit(k) <= lookback, lag) for k, lag in enumerate(lags, start=1)]
-    new = popup_origin(F.col("module"), F.col("action"), lags, popup_modules if multi else cfg.popup_modules)
+    new = popup_origin(F.col("module"), F.col("action"), lags, popup_modules)
     return lagged.withColumn("module", new).select(*rows.columns)
 
 
@@ -207,27 +209,22 @@ def passive_rows(passive: DataFrame, cfg: ReportConfig) -> DataFrame:
     ).select(*ROW_COLUMNS)
 
 
-def union_rows(credited: DataFrame, passive: DataFrame) -> DataFrame:
-    """Distinct union of interaction and passive rows.
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Distinct report rows, hash-partitioned once on the day-level dimensions plus the
+    timestamp; the first aggregation level of ``daily_funnel`` then reuses that partitioning."""
+    return rows.select(*ROW_COLUMNS).repartition(*DIMENSIONS, "event_ts").distinct()
 
-    Rows are hash-partitioned once on the day-level dimensions plus the
-    timestamp; the distinct and the first aggregation level of
-    ``daily_funnel`` then reuse that partitioning.
-    """
-    both = credited.select(*ROW_COLUMNS).unionByName(passive.select(*ROW_COLUMNS))
-    return both.repartition(*DIMENSIONS, "event_ts").distinct()
 
+def union_rows(credited: DataFrame, passive: DataFrame) -> DataFrame:
+    """Distinct union of interaction and passive rows."""
+    return credited.select(*ROW_COLUMNS).unionByName(passive.select(*ROW_COLUMNS)).distinct()
 
-def daily_funnel(rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
-    """The daily aggregate over the nine report dimensions (or over ``dims``).
 
-    Counts are of distinct event instants per action, computed in two levels
-    (per instant, then per group) instead of five distinct aggregates. The
-    mean fare is over positive fares, as a double of their exact sum.
-    """
+def _instants(rows: DataFrame, dims) -> DataFrame:
+    """One row per group and instant, telling which actions happened at it; part of the work is done before the shuffle."""
     act = F.col("action")
     positive = F.col("fare") > 0
-    lvl1 = rows.groupBy(*dims, "event_ts").agg(
+    return rows.groupBy(*dims, "event_ts").agg(
         F.max((act == C.IMPRESSION).cast("int")).alias("imp"),
         F.max((act == C.PAGEVIEW).cast("int")).alias("pv"),
         F.max((act == C.SEARCH).cast("int")).alias("fsi"),
@@ -239,6 +236,17 @@ def daily_funnel(rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
         F.sum("passengers").alias("passengers"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def daily_funnel(credited: DataFrame, passive: DataFrame, dims=DIMENSIONS) -> DataFrame:
+    """The daily aggregate over the nine report dimensions (or over ``dims``).
+
+    Counts are of distinct event instants per action, computed in two levels
+    (per instant, then per group) instead of five distinct aggregates. The
+    mean fare is over positive fares, as a double of their exact sum. The two branches have no action in
+    common, so their instants are counted apart; repeated passive rows add nothing and need no de-duplication.
+    """
+    lvl1 = _instants(distinct_rows(credited), dims).unionByName(_instants(passive, dims))
     lvl2 = lvl1.groupBy(*dims).agg(
         F.try_sum("fare_sum").alias("fare_sum"),
         F.sum("fares").alias("fares"),

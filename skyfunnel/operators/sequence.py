@@ -4,13 +4,16 @@ The popup relabelling looks up to ten rows back in an order that spans all
 visitors (or, optionally, each visitor's own rows). A plain
 ``Window.orderBy`` would sort every row in one task. Instead:
 
-1. the input is range-partitioned on all order columns and checkpointed with
-   the partition's number, its chunk, so even one visitor's rows are spread;
+1. the input is range-partitioned on all order columns, sorted and checkpointed
+   with each row's place, so even one visitor's rows are spread over chunks;
 2. each chunk's last ``depth`` rows form a tiny tail table; every chunk
    receives, marked as carried, the tail rows that precede it within
    ``depth`` positions (looking through empty or short chunks);
 3. a window per chunk computes the lags, and carried rows are dropped.
 
+Where only some rows need their lags, just those move to the window in full
+width; of the others it gets the place and the value looked up.
+
 The tail table holds at most ``depth`` rows per chunk, so its size depends
 on the chunk count, never on the data.
 """
@@ -24,6 +27,9 @@ from pyspark.sql import functions as F
 
 from skyfunnel.session import checkpointed
 
+# ``monotonically_increasing_id`` counts a partition's rows in the lower bits and the partitions above them.
+PLACE_BITS = 33
+
 
 def ordered_lags(
     df: DataFrame,
@@ -32,6 +38,7 @@ def ordered_lags(
     depth: int,
     *,
     scope_col: str | None = None,
+    wanted: Column | None = None,
     rows_per_chunk: int | None = None,
     prefix_name: str | None = None,
 ) -> DataFrame:
@@ -41,7 +48,8 @@ def ordered_lags(
     rows earlier in the one global sequence, NULL when there is no such row.
     With ``scope_col`` the lag is NULL when that row has a different
     ``scope_col`` value, which makes the sequence per visitor (say) while
-    still splitting a hot visitor over many chunks. There are as many chunks as
+    still splitting a hot visitor over many chunks. Rows for which ``wanted`` doesn't
+    hold keep NULL lags and are not moved again. There are as many chunks as
     shuffle partitions, or as ``rows_per_chunk`` asks for.
     """
     name = prefix_name or value_col
@@ -51,45 +59,39 @@ def ordered_lags(
     if rows_per_chunk:
         df = checkpointed(df)
         chunks = max(1, math.ceil(df.count() / rows_per_chunk))
-    base = checkpointed(df.repartitionByRange(chunks, *sort).withColumn("__chunk", F.spark_partition_id()))
+    placed = df.repartitionByRange(chunks, *sort).sortWithinPartitions(*sort)
+    base = checkpointed(placed.withColumn("__place", F.monotonically_increasing_id()))
 
-    keep = [c for c in dict.fromkeys([*order_cols, value_col] + ([scope_col] if scope_col else []))]
-    tagged = base.withColumn("__carried", F.lit(False))
-    within = Window.partitionBy("__chunk").orderBy(*sort)
+    needed = F.lit(True) if wanted is None else F.coalesce(wanted, F.lit(False))
+    chunk = F.shiftright("__place", PLACE_BITS).cast("int").alias("__chunk")
+    scope = F.col(scope_col) if scope_col else F.lit(None).cast("string")
+    seen = base.select(chunk, "__place", F.col(value_col).alias("__value"), scope.alias("__scope"), F.when(needed, F.struct(*df.columns)).alias("__row"))
 
     if chunks > 1:
-        ranked = tagged.select(*keep, "__chunk").withColumn(
-            "__rn_desc", F.row_number().over(Window.partitionBy("__chunk").orderBy(*[s.desc_nulls_first() for s in [F.col(c) for c in order_cols]]))
-        )
-        tails = ranked.where(F.col("__rn_desc") <= depth).drop("__rn_desc")
+        last = seen.groupBy("__chunk").agg(F.max("__place").alias("__end"))  # one row per chunk
+        tails = seen.drop("__row").join(F.broadcast(last), "__chunk").where(F.col("__place") > F.col("__end") - depth)
         # The tail table is bounded by depth * chunks rows, so one ordered
         # window over it is cheap; it decides which chunks each tail row
         # must be carried into.
-        gw = Window.orderBy("__chunk", *sort)
-        tails = tails.withColumn("__reach", F.lead("__chunk", depth).over(gw))
+        reach = F.coalesce(F.lead("__chunk", depth).over(Window.orderBy("__place")), F.lit(chunks - 1))
         carried = (
-            tails.withColumn("__last", F.coalesce("__reach", F.lit(chunks - 1)))
-            .where(F.col("__chunk") < F.col("__last"))
-            .withColumn("__into", F.explode(F.sequence(F.col("__chunk") + 1, F.col("__last"))))
-            .drop("__last")
-            .drop("__chunk", "__reach")
-            .withColumnRenamed("__into", "__chunk")
-            .withColumn("__carried", F.lit(True))
+            tails.withColumn("__reach", reach)
+            .where(F.col("__chunk") < F.col("__reach"))
+            .withColumn("__chunk", F.explode(F.sequence(F.col("__chunk") + 1, F.col("__reach"))))
+            .withColumn("__row", F.lit(None).cast(seen.schema["__row"].dataType))
         )
-        own = tagged
-        missing = [c for c in own.columns if c not in carried.columns]
-        carried = carried.select(*carried.columns, *[F.lit(None).cast(own.schema[c].dataType).alias(c) for c in missing])
-        both = own.unionByName(carried.select(*own.columns))
-    else:
-        both = tagged
-
-    lags = {nm: F.lag(value_col, k).over(within) for k, nm in zip(range(1, depth + 1), lag_names)}
+        seen = seen.unionByName(carried.select(*seen.columns))
+
+    within = Window.partitionBy("__chunk").orderBy("__place")
+    lags = {nm: F.lag("__value", k).over(within) for k, nm in enumerate(lag_names, start=1)}
     if scope_col:
-        for k, nm in zip(range(1, depth + 1), lag_names):
-            same = F.lag(scope_col, k).over(within).eqNullSafe(F.col(scope_col))
-            lags[nm] = F.when(same, lags[nm])
-    out = both.withColumns(lags).where(~F.col("__carried")).drop("__chunk", "__carried")
-    return out
+        for k, nm in enumerate(lag_names, start=1):
+            lags[nm] = F.when(F.lag("__scope", k).over(within).eqNullSafe(F.col("__scope")), lags[nm])
+    found = seen.withColumns(lags).where("__row is not null").select("__row.*", *lag_names)
+    if wanted is None:
+        return found
+    none = [F.lit(None).cast(df.schema[value_col].dataType).alias(nm) for nm in lag_names]
+    return found.unionByName(base.where(~needed).select(*df.columns, *none))
 
 
 def _is_popup(module: Column, popup_modules) -> Column:
@@ -99,6 +101,11 @@ def _is_popup(module: Column, popup_modules) -> Column:
     return module.isin(*popup_modules)
 
 
+def popup_search(module: Column, action: Column, popup_modules) -> Column:
+    """A search made in one of the popup modules: the rows that look-backs relabel."""
+    return (action == "fsi") & _is_popup(module, popup_modules)
+
+
 def popup_origin(module: Column, action: Column, lags: list[Column], popup_modules) -> Column:
     """Ordered look-back relabelling of popup searches.
 
@@ -112,7 +119,7 @@ def popup_origin(module: Column, action: Column, lags: list[Column], popup_modul
         cond = (prev == module) & (lag != module)
         chain = F.when(cond, lag) if chain is None else chain.when(cond, lag)
         prev = lag
-    relabel = (action == "fsi") & _is_popup(module, popup_modules)
+    relabel = popup_search(module, action, popup_modules)
     if chain is None:
         return module
     return F.when(relabel, chain.otherwise(module)).otherwise(module)
@@ -126,7 +133,7 @@ def popup_origin_two_orders(module: Column, action: Column, time_lag_1: Column,
     the module two rows back in visitor order; if it is NULL keep M.
     """
     if isinstance(popup_modules, Column):
-        hit = _is_popup(module, popup_modules) & (action == "fsi")
+        hit = popup_search(module, action, popup_modules)
         return F.when(hit & (time_lag_1 != module), lag_1).when(hit & (time_lag_1 == module), lag_2).otherwise(module)
     out = None
     for m in popup_modules:

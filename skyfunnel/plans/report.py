@@ -32,18 +32,17 @@ REPORT_SCHEMA = """search_date date, airline string, page_type string, site_edit
 AS_OF = dt.date(2024, 4, 1)
 
 
-def report_rows(events_raw: DataFrame, bookings_raw: DataFrame, cfg: ReportConfig, **lag_options) -> DataFrame:
-    """The de-duplicated union of credited interaction rows and passive rows."""
+def report_branches(events_raw: DataFrame, bookings_raw: DataFrame, cfg: ReportConfig, **lag_options) -> tuple[DataFrame, DataFrame]:
+    """The credited interaction rows and the passive rows."""
     inter = interactions(events_raw, cfg)
     bookings = dedupe_bookings(bookings_raw, cfg)
     credited = relabel_popup_searches(credited_rows(inter, bookings, cfg), cfg, **lag_options)
-    passive = passive_rows(passive_events(events_raw, cfg), cfg)
-    return union_rows(credited, passive)
+    return credited, passive_rows(passive_events(events_raw, cfg), cfg)
 
 
 def funnel_report(events_raw: DataFrame, bookings_raw: DataFrame, cfg: ReportConfig, **lag_options) -> DataFrame:
     """The 19-column daily funnel report of one airline, or of every site of a multi-site config."""
-    daily = daily_funnel(report_rows(events_raw, bookings_raw, cfg, **lag_options))
+    daily = daily_funnel(*report_branches(events_raw, bookings_raw, cfg, **lag_options))
     totals = site_totals(bookings_raw, cfg)
     out = with_totals(daily, totals)
     if cfg.zero_fill:
@@ -91,7 +90,7 @@ def union_event_branches(spark: SparkSession, base: str) -> DataFrame:
     """The de-duplicated union of credited interaction rows and passive rows (16 columns)
     that the V2 daily aggregate is computed from."""
     cfg = V2.with_(as_of=AS_OF)
-    return report_rows(read_tracking(spark, base), read_bookings(spark, base), cfg)
+    return union_rows(*report_branches(read_tracking(spark, base), read_bookings(spark, base), cfg))
 
 
 MODULE_ROLLUP_DIMENSIONS = ("search_date", "airline", "module", "device")
@@ -116,8 +115,8 @@ def report_module_rollup(spark: SparkSession, base: str, cfg: ReportConfig = V2.
     recounted over the rollup's own groups, so they are not sums of report
     rows (one instant on two URLs counts once here).
     """
-    rows = report_rows(read_tracking(spark, base), read_bookings(spark, base), cfg)
-    return daily_funnel(rows, MODULE_ROLLUP_DIMENSIONS).select(*MODULE_ROLLUP_COLUMNS)
+    branches = report_branches(read_tracking(spark, base), read_bookings(spark, base), cfg)
+    return daily_funnel(*branches, MODULE_ROLLUP_DIMENSIONS).select(*MODULE_ROLLUP_COLUMNS)
 
 
 def _daily_credit(report: DataFrame, suffix: str) -> DataFrame:

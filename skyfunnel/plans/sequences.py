@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyfunnel.config import POPUP, POPUP_ABSTRACT, V1, ReportConfig
 from skyfunnel.functions import cleaning as C
 from skyfunnel.operators.prepare import in_window, interactions, typed_events
-from skyfunnel.operators.sequence import ordered_lags, origin_depth, popup_origin, popup_origin_two_orders
+from skyfunnel.operators.sequence import ordered_lags, origin_depth, popup_origin, popup_origin_two_orders, popup_search
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.plans.report import AS_OF
 from skyfunnel.sources import read_tracking
@@ -36,7 +36,8 @@ def lag_module_time_order(spark: SparkSession, base: str, cfg: ReportConfig = DE
 
 def _origin(spark, base, cfg, scope, opts) -> DataFrame:
     depth = cfg.lookback
-    lagged = ordered_lags(_rows(spark, base, cfg), VISITOR_ORDER, "module", depth, scope_col=scope, **opts)
+    wanted = popup_search(F.col("module"), F.col("action"), cfg.popup_modules)
+    lagged = ordered_lags(_rows(spark, base, cfg), VISITOR_ORDER, "module", depth, scope_col=scope, wanted=wanted, **opts)
     lags = [F.col(f"module_lag_{k}") for k in range(1, depth + 1)]
     return lagged.withColumn("origin_module", popup_origin(F.col("module"), F.col("action"), lags, cfg.popup_modules))
 
@@ -54,11 +55,12 @@ def popup_origin_visitor_scope(spark: SparkSession, base: str, cfg: ReportConfig
 def popup_origin_v1(spark: SparkSession, base: str, cfg: ReportConfig = V1.with_(as_of=AS_OF), **opts) -> DataFrame:
     """The earlier two-row rule over both popup modules, mixing time and visitor order."""
     rows = _rows(spark, base, cfg)
-    by_visitor = ordered_lags(rows, VISITOR_ORDER, "module", 2, **opts)
+    wanted = popup_search(F.col("module"), F.col("action"), cfg.popup_modules)
+    by_visitor = ordered_lags(rows, VISITOR_ORDER, "module", 2, wanted=wanted, **opts)
     # Repeated rows tie in both orders; ordering ties by their visitor-order
     # lags pairs each copy's time-order position with its visitor-order one.
     time_order = TIME_ORDER + ["module_lag_1", "module_lag_2"]
-    both = ordered_lags(by_visitor, time_order, "module", 1, prefix_name="time_module", **opts)
+    both = ordered_lags(by_visitor, time_order, "module", 1, wanted=wanted, prefix_name="time_module", **opts)
     origin = popup_origin_two_orders(
         F.col("module"), F.col("action"), F.col("time_module_lag_1"), F.col("module_lag_1"), F.col("module_lag_2"), cfg.popup_modules
     )
@@ -69,7 +71,8 @@ def popup_origin_depth(spark: SparkSession, base: str, cfg: ReportConfig = DEFAU
     """How many of the visitor's own rows back popup searches find their opener."""
     depth = cfg.lookback
     rows = _rows(spark, base, cfg)
-    lagged = ordered_lags(rows, VISITOR_ORDER, "module", depth, scope_col="visitor", **opts)
+    wanted = popup_search(F.col("module"), F.col("action"), [POPUP])
+    lagged = ordered_lags(rows, VISITOR_ORDER, "module", depth, scope_col="visitor", wanted=wanted, **opts)
     lags = [F.col(f"module_lag_{k}") for k in range(1, depth + 1)]
     searches = lagged.where((F.col("action") == C.SEARCH) & (F.col("module") == POPUP))
     return searches.groupBy(origin_depth(F.col("module"), lags, POPUP).alias("depth")).agg(
@@ -112,7 +115,8 @@ def popup_search_conversion(
     rows = _rows(spark, base, cfg).withColumn(
         "prev", F.struct(F.col("event_ts").alias("ts"), F.col("module").alias("module"), F.col("action").alias("action"))
     )
-    lagged = ordered_lags(rows, VISITOR_ORDER, "prev", 1, scope_col="visitor", **opts)
+    wanted = popup_search(F.col("module"), F.col("action"), [POPUP, POPUP_ABSTRACT])
+    lagged = ordered_lags(rows, VISITOR_ORDER, "prev", 1, scope_col="visitor", wanted=wanted, **opts)
     prev = F.col("prev_lag_1")
     converted = lagged.where(
         (F.col("action") == C.SEARCH)
