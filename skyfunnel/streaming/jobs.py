@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from skyfunnel.operators.attribution import VisitorTimeline
 from skyfunnel.operators.prepare import dedupe_bookings, interactions, passive_events, typed_events
 from skyfunnel.operators.quality import payload_quality
 from skyfunnel.sources.ingest import quarantined, typed_tracking
+from skyfunnel.sources.store import stored_rows
 from skyfunnel.sources.tables import BOOKING_SCHEMA, TRACKING_SCHEMA
 
 # Rows may arrive up to seven days after later-stamped rows; state is kept
@@ -61,7 +64,16 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_cols=()) ->
 
 
 def _batches(df: DataFrame, fn, checkpoint: str) -> StreamingQuery:
-    return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Run ``fn`` on each micro-batch, which is computed once however often ``fn`` reads it."""
+
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return df.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # --- ingest -----------------------------------------------------------------
@@ -203,8 +215,8 @@ def booking_totals(spark: SparkSession, increments: str) -> DataFrame:
 
 # --- attribution ----------------------------------------------------------------
 
-HISTORY_COLUMNS = ("kind", "airline", "visitor", "ts", "module", "action", "route",
-                   "booking_id", "passengers", "price", "dep_raw", "arr_raw")
+CREDIT_SCHEMA = """airline string, visitor string, booking_id string, gap_seconds long, event_ts timestamp_ntz, module string, action string,
+    route string, book_ts timestamp_ntz, booked_route string, passengers int, price decimal(18,2)"""
 
 
 def _as_history(events: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -247,19 +259,25 @@ def stream_last_touch_credit(
 ) -> StreamingQuery:
     """Last-touch credit kept current as interactions and bookings arrive, in any order.
 
-    Each micro-batch appends its rows to a history table and recomputes the
-    credit of the visitors it touched; credits are stored per batch, and the
-    newest version of each (visitor, booking id) is the current one. A
-    nearer touch arriving late therefore replaces the earlier credit.
+    Each micro-batch adds its rows to a history partitioned by day, then works out the credit of the bookings it may
+    change: those of its visitors from its first day until the attribution window after its last day. Only the days that such
+    bookings can look back on are read, so a batch costs the same however long the history is; older days could be
+    removed. What a batch finds is stored as one more candidate per visitor and booking id. A nearer touch that arrives
+    late thus wins over the earlier credit when ``current_credits`` picks the best candidate.
     """
-    both = _as_history(interactions(events, cfg), in_window_bookings(bookings, cfg))
+    both = _as_history(interactions(events, cfg), in_window_bookings(bookings, cfg)).withColumn("day", F.col("ts").cast("date"))
+    window = dt.timedelta(days=cfg.window_days)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, history, batch_id)
+        first, last = batch.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        write_batch(batch, history, batch_id, ["day"])
         touched = batch.select("airline", "visitor").where(F.col("visitor").isNotNull()).distinct()
-        hist = spark.read.parquet(history).select(*HISTORY_COLUMNS).join(touched, ["airline", "visitor"], "left_semi")
-        write_batch(_credits_from_history(hist, cfg), credits, batch_id)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(history)
+        near = stored.where(F.col("day").between(F.lit(first - window), F.lit(last + window)))
+        open_rows = near.where((F.col("kind") == "e") | (F.col("day") >= F.lit(first)))
+        write_batch(_credits_from_history(open_rows.join(touched, ["airline", "visitor"], "left_semi"), cfg), credits, batch_id)
 
     return _batches(both, on_batch, checkpoint)
 
@@ -274,11 +292,16 @@ def in_window_bookings(bookings: DataFrame, cfg: ReportConfig) -> DataFrame:
 
 
 def current_credits(spark: SparkSession, credits: str) -> DataFrame:
-    """The newest stored credit of every (airline, visitor, booking id); NULL ids form one group."""
-    c = spark.read.parquet(credits)
-    w = Window.partitionBy("airline", "visitor", "booking_id")
-    newest = c.withColumn("__newest", F.max("batch_id").over(w))
-    return newest.where(F.col("batch_id") == F.col("__newest")).drop("__newest", "batch_id")
+    """The best stored credit of every (airline, visitor, booking id), by the order of ``VisitorTimeline.credited``.
+
+    NULL ids form one group. More touches can only improve a credit, so the best of all batches is the current one.
+    """
+    c = stored_rows(spark, credits, CREDIT_SCHEMA).drop("batch_id")
+    keys = ["airline", "visitor", "booking_id"]
+    order = [F.col("gap_seconds"), *C.nulls_last(F.col("module")), *C.nulls_last(F.col("route")), -F.col("price"), -C.epoch_micros("event_ts")]
+    order += [*C.nulls_last(F.col("action")), F.col("book_ts"), *C.nulls_last(F.col("booked_route")), *C.nulls_last(F.col("passengers"))]
+    rank = F.struct(*[x.alias(f"k{i}") for i, x in enumerate(order)], F.struct(*[x for x in c.columns if x not in keys]).alias("credit"))
+    return c.groupBy(*keys).agg(F.min(rank).alias("best")).select(*keys, "best.credit.*")
 
 
 __all__ = [

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -75,3 +76,35 @@ def test_registered_job_resumes_at_its_destination(spark, sf001, tmp_path, strea
     assert first and commits
     assert rows_of_spark(stream_job(spark, base, out=out)) == first
     assert {str(p) for p in tmp_path.rglob("commits/*") if p.name.isdigit()} == commits
+
+
+def test_late_nearer_touch_replaces_credit_and_old_days_stay_unread(spark, sf001, tmp_path):
+    """Rows arrive in drops of two weeks, each tenth touch a drop late; the first days are made unreadable before the last drops."""
+    landing, days = tmp_path / "landing", 14
+    landing.mkdir()
+    con = duckdb.connect()
+    for table in ("tracking_events", "booking_confirmations"):
+        late = f"CASE WHEN hash(__createdat) % 10 = 0 AND '{table}' = 'tracking_events' THEN 1 ELSE 0 END"
+        con.execute(f"CREATE TABLE {table} AS SELECT *, datediff('day', DATE '2024-01-01', CAST(__createdat AS DATE)) // {days} + {late} AS part FROM '{sf001}/{table}.parquet'")
+    parts = [r[0] for r in con.execute("SELECT DISTINCT part FROM tracking_events UNION SELECT part FROM booking_confirmations ORDER BY 1").fetchall()]
+    out, seen = str(tmp_path / "out"), []
+    for part in parts:
+        for table in ("tracking_events", "booking_confirmations"):
+            con.execute(f"COPY (SELECT * EXCLUDE (part) FROM {table} WHERE part = {part}) TO '{landing}/{table}-{part}.parquet' (FORMAT parquet)")
+        S.run_until_caught_up(
+            S.stream_last_touch_credit(
+                S.tracking_stream(spark, str(landing), "tracking_events-*.parquet"),
+                S.booking_stream(spark, str(landing), "booking_confirmations-*.parquet"),
+                DEFAULT, f"{out}/history", f"{out}/credits", f"{out}/checkpoint",
+            )
+        )
+        seen.append(S.current_credits(spark, f"{out}/credits").agg({"gap_seconds": "sum"}).first()[0])
+        if part == parts[-3]:  # the last drops can't look back as far as the first days
+            for first_days in sorted((tmp_path / "out" / "history").glob("day=2024-01-*"))[:5]:
+                for file in first_days.rglob("*.parquet"):
+                    file.write_bytes(b"unreadable")
+                for file in first_days.rglob(".*.crc"):
+                    file.write_bytes(b"")
+    want = attribution.last_touch_credit(spark, sf001)
+    assert len(set(seen)) > 1
+    assert rows_of_spark(S.current_credits(spark, f"{out}/credits").select(*want.columns)) == rows_of_spark(want)
