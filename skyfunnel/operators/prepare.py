@@ -43,8 +43,8 @@ EVENT_COLUMNS = (
 )
 
 
-def typed_events(raw: DataFrame, *, ok_name: str | None = "payload_ok") -> DataFrame:
-    """All raw tracking rows with typed columns and the seven payload values as text."""
+def typed_events(raw: DataFrame, *, ok_name: str | None = "payload_ok", keep: tuple[str, ...] = ()) -> DataFrame:
+    """All raw tracking rows with typed columns, the seven payload values as text, and the columns to ``keep``."""
     df = raw.select(
         F.col("__createdat").alias("event_ts"),
         F.col("__createdat").cast("date").alias("event_date"),
@@ -52,6 +52,7 @@ def typed_events(raw: DataFrame, *, ok_name: str | None = "payload_ok") -> DataF
         F.col("event_category").alias("module"),
         F.col("event_action").alias("action"),
         F.col("variables"),
+        *keep,
     )
     return with_payload(df, "variables", names=PAYLOAD_NAMES, ok_name=ok_name)
 

@@ -49,9 +49,9 @@ BOOKING_COLUMNS = (
 )
 
 
-def typed_tracking(raw: DataFrame) -> DataFrame:
+def typed_tracking(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed tracking rows: one per raw row, payload values as text, ``payload_ok``."""
-    return typed_events(raw).select(*TRACKING_COLUMNS)
+    return typed_events(raw, keep=keep).select(*TRACKING_COLUMNS, *keep)
 
 
 def quarantined(raw: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def quarantined(raw: DataFrame) -> DataFrame:
     return bad.select(*raw.columns, F.col("__createdat").cast("date").alias("event_date"))
 
 
-def typed_bookings(raw: DataFrame) -> DataFrame:
+def typed_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed booking rows with upper-cased codes, the booked route and a ``valid`` flag."""
     df = raw.select(
         F.col("__createdat").alias("book_ts"),
@@ -77,13 +77,14 @@ def typed_bookings(raw: DataFrame) -> DataFrame:
         F.upper("arrivalairportiatacode").alias("arr"),
         F.col("passengercount").alias("passengers"),
         F.col("totalpriceusd").alias("price"),
+        *keep,
     )
     return df.withColumns(
         {
             "booked_route": F.concat("dep", F.lit(">"), "arr"),
             "valid": F.col("booking_id").isNotNull() & C.known_visitor("visitor") & F.col("price").isNotNull(),
         }
-    ).select(*BOOKING_COLUMNS)
+    ).select(*BOOKING_COLUMNS, *keep)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
