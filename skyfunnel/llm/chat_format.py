@@ -6,6 +6,7 @@ states picks the cheapest mix of merging turns, relabelling them and inserting e
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -19,12 +20,15 @@ from skyfunnel.llm.common import column, read_table
 from skyfunnel.session import checkpointed
 
 START = "start"
-ROLES = ("system", "user", "assistant")
+TOOL = "tool"
+ROLES = ("system", "user", "assistant", TOOL)
 #: The roles that may follow each state.
-NEXT = {START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
-ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "model": "assistant", "gpt": "assistant", "developer": "system"}
+NEXT = {START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user", TOOL), TOOL: ("assistant", TOOL)}
+ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "model": "assistant", "gpt": "assistant", "developer": "system", "function": TOOL}
 NAME_UNKNOWN, MERGE, RELABEL, INSERT = 1, 2, 3, 4
 END_OF_TURN = "<|end|>\n"
+#: What opens a mark of the format, with the backslashes by which texts that hold it are told from real marks.
+MARK = re.compile(r"<(\\*)\|")
 SCHEMA = "conv_id long, place long, turn long, role string, repair string, rendered string"
 
 
@@ -34,6 +38,8 @@ def moves(role: str | None) -> dict[tuple[str, str], tuple[int, str]]:
     found = {}
     for before in NEXT:
         for after in ROLES:
+            if after == TOOL and role != TOOL:
+                continue  # other turns are never taken for a tool's output
             named = 0 if after == role else RELABEL if role else NAME_UNKNOWN
             options = []
             if after in NEXT[before]:
@@ -78,8 +84,19 @@ def repaired(roles: list[str | None], start: str = START, end: str | None = None
     return path[::-1]
 
 
+def escaped(text: str) -> str:
+    """``text`` with a backslash more in all that would read as a mark of the format, so that it can't forge turns."""
+    return MARK.sub(r"<\1\\|", text)
+
+
+def unescaped(text: str) -> str:
+    """The text that ``escaped`` was given."""
+    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
+
+
 def rendered(text: str, before: str, after: str, repair: str, last: bool) -> str:
     """A turn's part of the rendered conversation; the parts in order make up the whole."""
+    text = escaped(text)
     if repair == "merge":
         piece = "\n" + text
     else:
@@ -123,7 +140,7 @@ def formatted_turns(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``. Turns stand by number, those without one last, and
     equal numbers in the order of the table; repeated rows are turns of their own. A null text counts as empty, a null or
-    unknown role takes whichever role is cheapest. The ``rendered`` parts of a conversation, joined by ``place``, are its training text.
+    unknown role takes whichever of the others than ``tool`` is cheapest. Marks of the format inside texts are escaped. The ``rendered`` parts of a conversation, joined by ``place``, are its training text.
 
     The turns are range-partitioned, so a very long conversation is spread over tasks. Its sections are first summarised by
     the costs between their end states, which settles where each section starts and ends; at most two sections a partition

@@ -69,11 +69,25 @@ def learn_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
     return [math.log(likelihood(True, pair) / likelihood(False, pair)) for pair in range(CODES * CODES)]
 
 
-def log_ratio(text: Column, ratios: list[float]) -> Column:
-    """Log-likelihood ratio of an ASCII string: above 0, it is likelier random than an identifier."""
+def most_random(text: Column, ratios: list[float]) -> Column:
+    """``ratio``, ``first`` and ``last`` character (from 0) of the stretch of an ASCII string with the highest log-likelihood ratio.
+
+    Above 0, the stretch is likelier random than part of an identifier. A running sum that starts anew once it is
+    no longer positive finds it, so an ordinary name beside a random string doesn't count against it.
+    """
     # One text literal, which Spark folds into one array, keeps the plan small.
     table = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
-    return F.aggregate(_pairs(text), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    zero, none = F.lit(0.0), F.lit(0)
+    start = F.struct(none.alias("at"), zero.alias("sum"), none.alias("since"), zero.alias("ratio"), none.alias("first"), none.alias("last"))
+
+    def add(s: Column, value: Column) -> Column:
+        total, since = F.greatest(s["sum"], zero) + value, F.when(s["sum"] > 0, s["since"]).otherwise(s["at"])
+        better = total > s["ratio"]
+        best = [F.when(better, new).otherwise(s[name]).alias(name) for name, new in (("ratio", total), ("first", since), ("last", s["at"] + 1))]
+        return F.struct((s["at"] + 1).alias("at"), total.alias("sum"), since.alias("since"), *best)
+
+    values = F.transform(_pairs(text), lambda pair: F.coalesce(F.get(table, pair), zero))
+    return F.aggregate(values, start, add, lambda s: F.struct(s["ratio"], s["first"], s["last"]))
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -88,8 +102,8 @@ def secret_spans(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RA
     """``row``, ``doc_id``, ``kind``, ``start``, ``end`` and ``value`` of each secret, in characters, the end excluded.
 
     Kinds: ``assign`` (a credential's name with a value of 12 or more characters), ``access`` (cloud access key ids), ``hex`` (16 or more
-    hexadecimal digits) and ``random`` (20 or more characters whose log-likelihood ratio exceeds ``min_ratio``, unless they hold one
-    of the two kinds before). ``row`` tells rows with the same id apart; a row without secrets has one with a null kind.
+    hexadecimal digits) and ``random`` (of each run of 20 or more characters, the most random stretch, if its log-likelihood ratio exceeds ``min_ratio``
+    and the run holds none of the two kinds before). ``row`` tells rows with the same id apart; a row without secrets has one with a null kind.
     """
     patterns = BASE | {RANDOM: CANDIDATE}
     rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
@@ -101,10 +115,14 @@ def secret_spans(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RA
     placed = each.where("value is not null or place is null").withColumn("end", end)
     secret = (
         F.when(F.col("kind") == "assign", F.length(F.regexp_extract("value", ASSIGNMENT, 2)) >= ASSIGNED_LENGTH)
-        .when(F.col("kind") == RANDOM, ~F.col("value").rlike(f"{BASE['access']}|{BASE['hex']}") & (log_ratio(F.col("value"), ratios) > min_ratio))
+        .when(F.col("kind") == RANDOM, F.col("stretch.ratio") > min_ratio)
         .otherwise(F.col("kind").isNotNull())
     )
-    return placed.select("row", "doc_id", F.when(secret, F.col("kind")).alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end", "value")
+    scored = (F.col("kind") == RANDOM) & ~F.col("value").rlike(f"{BASE['access']}|{BASE['hex']}")
+    placed = placed.withColumn("start", F.col("end") - F.length("value")).withColumn("stretch", F.when(scored, most_random(F.col("value"), ratios)))
+    first, last = F.coalesce("stretch.first", F.lit(0)), F.coalesce("stretch.last", F.length("value") - 1)
+    cut = [(F.col("start") + first).alias("start"), (F.col("start") + last + 1).alias("end"), F.substring("value", first + 1, last - first + 1).alias("value")]
+    return placed.select("row", "doc_id", F.when(secret, F.col("kind")).alias("kind"), *cut)
 
 
 def learnt_from(docs: DataFrame) -> list[float]:

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,10 @@ from skyfunnel.llm.common import few_rows, id_and_text, read_table, tokenizer_fi
 
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-KNOWN_WORDS = 500_000
+#: What one task's worker may remember of words and of tokens side by side, in bytes.
+REMEMBERED_BYTES = 128 * 1024 * 1024
+#: About what a dictionary takes for an entry besides its key and value.
+ENTRY_BYTES = 120
 WORD_START = re.compile("(?<! ) ")
 
 
@@ -42,6 +46,7 @@ class PrefixCounter(dict):
             pieces.id_to_piece(i).replace("▁", " "): -pieces.get_score(i) for i in range(len(pieces)) if not any(of(i) for of in special)
         }
         self.adjacent: dict[tuple[str, str], bool] = {}
+        self.room = REMEMBERED_BYTES
         self.endings = ahocorasick.Automaton()
         for piece in self.order:
             self.endings.add_word(piece, piece)
@@ -61,7 +66,11 @@ class PrefixCounter(dict):
         """Whether the two tokens stay as they are when they stand side by side; '' stands for a word's start."""
         known = self.adjacent.get(pair)
         if known is None:
-            known = self.adjacent[pair] = self.merged("".join(pair)) == [x for x in pair if x]
+            known = self.merged("".join(pair)) == [x for x in pair if x]
+            size = getsizeof(pair) + ENTRY_BYTES
+            if size <= self.room:
+                self.adjacent[pair] = known
+                self.room -= size
         return known
 
     def __missing__(self, word: str) -> bytes:
@@ -78,8 +87,10 @@ class PrefixCounter(dict):
             # A character outside the vocabulary becomes its bytes.
             counts.append(counts[begin] + (1 if piece in self.order else len(piece.encode())))
         steps = bytes((b - a) & 255 for a, b in pairwise(counts))
-        if len(self) < KNOWN_WORDS:
+        size = getsizeof(word) + getsizeof(steps) + ENTRY_BYTES
+        if size <= self.room:
             self[word] = steps
+            self.room -= size
         return steps
 
     def counts(self, text: str) -> np.ndarray:

@@ -42,3 +42,12 @@ def test_counts_table_and_empty_table(spark, model):
     docs = documents(spark, [None, "one two"])
     assert [r.counts[0] for r in prefix_counts(docs, model).collect()] == [0, 0]
     assert token_budget(docs.where("false"), model).collect() == []
+
+
+def test_what_is_remembered_is_bounded(model, monkeypatch):
+    monkeypatch.setattr("skyfunnel.llm.token_counts.REMEMBERED_BYTES", 20_000)
+    library, counter = sentencepiece.SentencePieceProcessor(model_proto=model), PrefixCounter(model)
+    for i in range(20):  # the last words find no room
+        text = sentence(i, 30) + " " + "漢字" * 500
+        assert counter.counts(text)[-1] == len(library.encode(text))
+    assert counter.room >= 0 and sum(map(len, counter)) < 20_000
