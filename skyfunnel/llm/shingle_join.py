@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfunnel.llm.common import few_rows, id_and_text, read_table, stored, word_lists
+from skyfunnel.llm.common import few_rows, id_and_text, read_table, stored, stored_for_now, word_lists
 from skyfunnel.operators.graph import connected_components
 from skyfunnel.session import checkpointed
 
@@ -97,6 +97,18 @@ def bitmap(elements: np.ndarray) -> np.ndarray:
     return np.packbits(turned.astype(np.uint8)).view(np.int64)
 
 
+def packed(elements: np.ndarray) -> bytes:
+    """The upper 48 bits of each element, which tell the shingles of two texts apart as well and take less room."""
+    return elements.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(data: memoryview | bytes) -> np.ndarray:
+    """The elements as ``packed`` left them, the lower bits zero."""
+    full = np.zeros((len(data) // 6, 8), np.uint8)
+    full[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return full.view(">u8").ravel().astype(np.uint64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *(a.view(np.int64) for a in arrays)])))
@@ -170,7 +182,7 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
             sets = [shingles(text, words) for text in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), _lists([bitmap(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())]
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), _lists([bitmap(s) for s in sets]), pa.array([packed(s) for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "bitmap", "elements"])
 
     return texts.mapInArrow(build, "node long, size long, bitmap array<long>, elements binary")
@@ -195,7 +207,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in few_rows(batches):
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(e.as_buffer(), np.uint64) for e in (x, y))
+                x, y = (unpacked(e.as_buffer()) for e in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -259,19 +271,20 @@ def similar_documents(
     lower-cased; a text with fewer words is one shingle. Null texts and texts without words have no shingles and are
     linked with nothing, nor are rows with a null id. Rows with the same id count as one document.
 
-    Equal sets are one node, however many documents have them. Shingles are compared by 64-bit hashes.
+    Equal sets are one node, however many documents have them. Shingles are compared by 48-bit hashes.
     """
     texts = id_and_text(docs, id_col, text_col)
-    rows = stored(_dealt(texts, words, percent), "shingle-tiles")
-    nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    members = stored(_shared_tiles(rows).join(nodes, "digest").select("tile", "node").distinct(), "shared-tiles")
+    with stored_for_now(_dealt(texts, words, percent), "shingle-tiles") as dealt:
+        rows = stored(dealt.drop("tiles"), "shingle-digests")
+        nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
+        members = stored(_shared_tiles(dealt).join(nodes, "digest").select("tile", "node").distinct(), "shared-tiles")
     members = checkpointed(_different_tiles(members))
     candidates = _few(members.select(F.col("node").alias("doc_id")).distinct())
     sets = stored(_sets(texts.join(candidates, "doc_id", "left_semi"), words), "shingle-sets")
     linked = connected_components(_links(members, sets, percent), "a", "b")
     nodes = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     own = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
-    return rows.drop("tiles").join(nodes, "digest", "left").select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return rows.join(nodes, "digest", "left").select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def document_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
