@@ -101,56 +101,4 @@ def dashboard_extracts(spark: SparkSession, base: str, out: str | None = None) -
     out = out or run_folder(spark, "dashboard_extracts")
     report = report_all_airlines(spark, base)
     replace_parts(report, out, ("airline", "search_date"), F.lit(True))
-    return spark.read.schema(report.schema).parquet(table).select(*REPORT_COLUMNS)
-
-
-def daily_refresh(spark: SparkSession, base: str, table: str, cfg: ReportConfig, today: dt.date, days: int = 32) -> DataFrame:
-    """Recompute the last ``days`` report days before ``today`` and replace them in ``table``.
-
-    Bookings credited to an interaction arrive up to 32 calendar days later,
-    so the last 32 days are the ones whose numbers can still change.
-    """
-    return backfill(spark, base, table, cfg, today - dt.timedelta(days=days), today)
-
-
-def report_v2_backfill(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, table: str | None = None) -> DataFrame:
-    """V2 report recomputed over its whole history and stored day-partitioned."""
-    return backfill(spark, base, table or run_folder(spark, "report_v2") + "/report", cfg, cfg.start, cfg.end)
-
-
-def report_v2_daily_refresh(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, table: str | None = None) -> DataFrame:
-    """The stored V2 report with its last 32 days refreshed; without a stored one, it is filled first."""
-    if table is None:
-        table = run_folder(spark, "report_v2") + "/report"
-        backfill(spark, base, table, cfg, cfg.start, cfg.end)
-    return daily_refresh(spark, base, table, cfg, cfg.end)
-
-
-def settings_configs(spark: SparkSession, base: str) -> list[ReportConfig]:
-    # One row per configured airline site: a short configuration list.
-    rows = sorted(read_settings(spark, base).collect(), key=lambda r: r["airline_code"])
-    return [config_from_settings(r).with_(as_of=AS_OF) for r in rows]
-
-
-def report_all_airlines(spark: SparkSession, base: str) -> DataFrame:
-    """The daily funnel report of every configured airline, each with its own settings.
-
-    All sites run in one plan: one scan of each table and one set of
-    shuffles, with the per-site settings looked up by airline on each row.
-    """
-    cfg = all_sites(settings_configs(spark, base), DEFAULT.with_(as_of=AS_OF))
-    return funnel_report(read_tracking(spark, base), read_bookings(spark, base), cfg)
-
-
-def dashboard_extracts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Report files in one folder per airline and day, replacing all earlier extracts, also those of days that have no rows any more."""
-    out = out or run_folder(spark, "dashboard_extracts")
-    report = report_all_airlines(spark, base)
-    (
-        report.hint("rebalance", "airline", "search_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("airline", "search_date")
-        .parquet(out)
-    )
     return spark.read.schema(report.schema).parquet(out).select(*REPORT_COLUMNS)

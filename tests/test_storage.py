@@ -4,12 +4,14 @@ import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
+from rows import bookings, events
 
 from skyfunnel.functions.payload import with_payload
 from skyfunnel.operators.graph import connected_components
 from skyfunnel.plans.common import DEFAULT
-from skyfunnel.plans.storage import report_v2_backfill, report_v2_daily_refresh
+from skyfunnel.plans.storage import dashboard_extracts, report_v2_backfill, report_v2_daily_refresh
 from skyfunnel.sources.ingest import replace_days
+from skyfunnel.sources.tables import SETTINGS_SCHEMA
 
 
 def test_refresh_equals_backfill(spark, sf001, tmp_path):
@@ -28,6 +30,20 @@ def test_days_without_rows_are_emptied(spark, tmp_path):
     assert sorted(r.value for r in spark.read.schema(rows.schema).parquet(table).collect()) == [1, 5, 12, 14]
 
 
+def test_extracts_of_emptied_days_are_cleared(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    settings = spark.createDataFrame([("XX", day, day, 31, 10, ["em-booking-popup"], True, 10)], SETTINGS_SCHEMA)
+    views = [(f"2024-02-0{n} 10:00:00", "v", "em-grid", "pageview", "0") for n in (1, 2, 3)]
+    found = []
+    for name, kept in (("before", views), ("after", views[:1] + views[2:])):
+        settings.write.parquet(str(tmp_path / name / "report_settings.parquet"))
+        events(spark, kept).write.parquet(str(tmp_path / name / "tracking_events.parquet"))
+        bookings(spark, []).write.parquet(str(tmp_path / name / "booking_confirmations.parquet"))
+        rows = dashboard_extracts(spark, str(tmp_path / name), str(tmp_path / "extracts")).collect()
+        found.append(sorted(r.search_date.day for r in rows))
+    assert found == [[1, 2, 3], [1, 3]]
+
+
 def test_payload_texts(spark):
     texts = {
         '{"tpu":120.50}': "120.50",
