@@ -25,6 +25,8 @@ SAMPLED = 2
 AGREEMENT = 0.35
 STRETCH = 1.8
 PAD = 0
+#: Every ASCII character but letters and digits becomes a space.
+WORDS_ONLY = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 BLOCK_BYTES = 16 * 1024 * 1024
 TEXT_AT_ONCE = 4 * 1024 * 1024
 WINDOWS_AT_ONCE = 8192
@@ -32,8 +34,9 @@ STEPS_AT_ONCE = 16
 
 
 def normalised(text: str) -> bytes:
-    """Lower case, with each run of white space as one space."""
-    return " ".join(text.lower().split()).encode("utf-8", "replace")
+    """Lower case, with each run of white space and ASCII punctuation as one space."""
+    spaced = text if text.isascii() else " ".join(text.split())
+    return b" ".join(spaced.lower().encode("utf-8", "replace").translate(WORDS_ONLY).split())
 
 
 def anchors(text: np.ndarray) -> np.ndarray:
@@ -42,7 +45,7 @@ def anchors(text: np.ndarray) -> np.ndarray:
     if n <= 0:
         return np.empty(0, np.uint64)
     eight = np.lib.stride_tricks.as_strided(text.view(np.uint8), (len(text) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
-    mixed = (eight[:n] ^ (eight[4 : n + 4] * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (eight[:n] ^ (eight[ANCHOR - 8 : ANCHOR - 8 + n] * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xC2B2AE3D27D4EB4F)
     return mixed ^ (mixed >> np.uint64(29))
 
 
@@ -212,7 +215,7 @@ def benchmark_matches(
     """``doc_id``, ``item_id`` and ``edits`` for each benchmark item that a document holds.
 
     A document holds an item if some passage of it can be turned into the item with at most
-    ``1 - similarity`` edits per byte, after lower-casing and joining white space. ``recall`` sets how many bit
+    ``1 - similarity`` edits per byte, after lower-casing and with white space and punctuation as one space. ``recall`` sets how many bit
     samples are drawn, for passages right at that limit. Items are taken in blocks of at most
     ``block_bytes``, each of which goes to all tasks and is held against every document, so neither
     table is shuffled. Null and empty texts hold nothing; items under 12 bytes, too short to tell a leak

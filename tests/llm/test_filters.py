@@ -74,6 +74,14 @@ def test_edits_up_to_a_limit():
         assert within == every if every <= limit else within > limit
 
 
+def test_benchmark_items_in_other_punctuation(spark):
+    items = [sentence(600 + i, 25) for i in range(6)]
+    marked = [items[0].replace(" ", "_"), items[1].replace(" ", ", "), " ".join(f"*{w}*" for w in items[2].split()), items[3].replace(" ", "\u00a0"), items[4].replace(" ", "...\n"), f"({items[5]})"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_matches(documents(spark, [f"{sentence(i, 20)}: {x}" for i, x in enumerate(marked)]), benchmark).collect()
+    assert {(x.doc_id, x.item_id, x.edits) for x in found} == {(i, i, 0) for i in range(6)}
+
+
 def test_planted_benchmark_items(spark):
     r = random.Random(5)
     items = [sentence(500 + i, r.randint(15, 40)) for i in range(20)]
