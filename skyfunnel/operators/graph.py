@@ -18,7 +18,7 @@ def _linked(high: Column, low: Column) -> list[Column]:
     return [high.alias("high"), low.alias("low")]
 
 
-def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+def connected_components(links: DataFrame, a: str, b: str, links_a_task: int | None = None) -> DataFrame:
     """Each linked node with the smallest node it can reach: columns ``node`` and ``component``.
 
     ``links`` has one row per link between ``a`` and ``b``, of one orderable type, in either
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     node's larger neighbours on its smallest one, then its smaller ones likewise, so the distance to
     the smallest node shrinks by a factor per round and a long chain needs few rounds. No node's
     neighbours are ever gathered in one row or task: minima are partial aggregates and the joins can
-    be split where a node has very many links.
+    be split where a node has very many links. With ``links_a_task``, few links are held in few partitions, so that
+    rounds over them write few shuffle files.
     """
     x, y = F.col(a), F.col(b)
     given = links.where(x.isNotNull() & y.isNotNull()).select(F.greatest(x, y).alias("high"), F.least(x, y).alias("low"))
@@ -37,6 +38,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     before = None
     while (state := _state(current)) != before:
         before = state
+        if links_a_task:
+            current = current.coalesce(2 + state[0] // links_a_task)
         both = current.unionByName(current.select(*_linked(F.col("low"), F.col("high"))))
         nearest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
         stars = (
