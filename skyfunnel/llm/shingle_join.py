@@ -29,6 +29,8 @@ BITMAP_WORDS = 16
 HEAD_ROUNDS = 3
 #: Documents whose ids may be sent to all tasks (8 bytes each).
 FEW_IDS = 1_000_000
+#: Links that one task handles at least while they are made into groups.
+LINKS_A_TASK = 20_000
 #: Equal sets that one task remembers, so that copies are dealt into tiles once.
 REMEMBERED = 200_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C17)
@@ -247,13 +249,16 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         taken = ends.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("taken"))
         labels = checkpointed(labels.join(taken, "node", "left").select("node", F.least("label", "taken").alias("label")))
     known = reduce(DataFrame.unionByName, links)
-    labels = labels.drop("label").join(connected_components(known, "a", "b"), "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+    labels = labels.drop("label").join(connected_components(known, "a", "b", LINKS_A_TASK), "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     placed = members.join(labels, "node")
     apart = placed.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    placed = placed.join(apart.select("tile"), "tile").join(sets.select("node", "size", "bitmap"), "node")
+    held = placed.join(apart.select("tile"), "tile").groupBy("node", "label").agg(F.collect_set("tile").alias("tiles"))
+    placed = held.join(sets.select("node", "size", "bitmap"), "node").withColumn("tile", F.explode("tiles"))
     x, y = placed.alias("x"), placed.alias("y")
-    meet = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.label") < F.col("y.label")) & _may_be_similar("x", "y", percent)
-    pairs = x.join(y, meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    # Two sets that meet in several tiles are compared in the first of them.
+    first = F.col("x.tile") == F.array_min(F.array_intersect("x.tiles", "y.tiles"))
+    meet = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.label") < F.col("y.label")) & _may_be_similar("x", "y", percent) & first
+    pairs = x.join(y, meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     return known.unionByName(_similar(pairs, sets, percent))
 
 
@@ -281,7 +286,7 @@ def similar_documents(
     members = checkpointed(_different_tiles(members))
     candidates = _few(members.select(F.col("node").alias("doc_id")).distinct())
     sets = stored(_sets(texts.join(candidates, "doc_id", "left_semi"), words), "shingle-sets")
-    linked = connected_components(_links(members, sets, percent), "a", "b")
+    linked = connected_components(_links(members, sets, percent), "a", "b", LINKS_A_TASK)
     nodes = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     own = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     return rows.join(nodes, "digest", "left").select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
