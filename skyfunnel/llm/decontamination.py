@@ -20,9 +20,12 @@ from skyfunnel.llm.common import column, few_rows, id_and_text, read_table
 SIMILARITY = 0.8
 RECALL = 0.99
 ANCHOR = 12
-WALKS = 6
+WALKS = 24
 SAMPLED = 2
 AGREEMENT = 0.35
+#: Bit samples drawn from each walk at least, and the share of all sampled symbols in which a window must agree with its item.
+SAMPLES_A_WALK = 6
+LEAST_AGREEING = 0.16
 STRETCH = 1.8
 PAD = 0
 #: Every ASCII character but letters and digits becomes a space.
@@ -109,7 +112,7 @@ class ItemIndex:
         self.walks[:, :, PAD] = 0  # a walk that has passed the last byte stays there
         tables = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
         # Sampled as shares of an embedding's length, since items differ in length.
-        self.samples = random.random((WALKS, math.ceil(tables / WALKS) * SAMPLED))
+        self.samples = random.random((WALKS, max(SAMPLES_A_WALK, math.ceil(tables / WALKS)) * SAMPLED))
         padded = np.full((len(items), int(self.lengths.max())), PAD, np.uint8)
         for row, (_, text) in zip(padded, items, strict=True):
             row[: len(text)] = np.frombuffer(text, np.uint8)
@@ -139,18 +142,22 @@ class ItemIndex:
         return sorted({(int(i), int(s)) for i, s in zip(self.item[place], starts, strict=True)})
 
     def similar(self, text: bytes, found: list[tuple[int, int]]) -> np.ndarray:
-        """Which of the windows agree with their item in all symbols of at least one bit sample."""
+        """Which of the windows agree with their item in all symbols of a bit sample, and in enough symbols over all samples."""
         hit = np.zeros(len(found), bool)
         for first in range(0, len(found), WINDOWS_AT_ONCE):
             part = found[first : first + WINDOWS_AT_ONCE]
             of_item = np.array([i for i, _ in part])
             cut = np.full((len(part), int(self.lengths.max())), PAD, np.uint8)
             for row, (i, start) in zip(cut, part, strict=True):
-                piece = text[max(0, start) : max(0, start + int(self.lengths[i]))]
+                # Of a window that begins before its document, only the document's part counts.
+                piece = text[max(0, start) : max(0, start + int(self.lengths[i]))].lstrip(b"\0")
                 row[: len(piece)] = np.frombuffer(piece, np.uint8)
+            agreeing = np.zeros(len(part), np.int64)
             for walk in range(WALKS):
                 same = self._sampled(cut, of_item, walk) == self.embedded[walk][of_item]
                 hit[first : first + len(part)] |= same.reshape(len(part), -1, SAMPLED).all(2).any(1)
+                agreeing += same.sum(1)
+            hit[first : first + len(part)] &= agreeing >= LEAST_AGREEING * self.samples.size
         return hit
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:

@@ -4,7 +4,7 @@ import random
 
 from corpus import ODD_TEXTS, documents, sentence
 
-from skyfunnel.llm.decontamination import benchmark_matches, edits_within, without_benchmark_items
+from skyfunnel.llm.decontamination import ItemIndex, benchmark_matches, edits_within, normalised, without_benchmark_items
 from skyfunnel.llm.language_id import closest_language, in_known_language, learn_dictionaries, with_language
 
 SYLLABLES = {"en": "the ing tion and er th wh ly".split(), "de": "sch ung keit ein ö ge ver ß".split(), "fr": "eau ment é que è oi aux tre".split()}
@@ -82,6 +82,21 @@ def test_benchmark_items_in_other_punctuation(spark):
     assert {(x.doc_id, x.item_id, x.edits) for x in found} == {(i, i, 0) for i in range(6)}
 
 
+def test_recall_right_at_the_edit_limit():
+    """Items that are whole documents, with as many random edits as are allowed, also where they begin."""
+    r = random.Random(8)
+    items = [(i, normalised(sentence(700 + i, r.randint(12, 40)))) for i in range(100)]
+    index, texts = ItemIndex(items, 0.8, 0.99), []
+    for _, item in items:
+        copy = list(item.decode())
+        for _ in range(len(item) // 5):
+            at = r.randrange(len(copy))
+            copy[at : at + r.randint(0, 1)] = r.choice(["", *"abcdefgh"])
+        texts.append("".join(copy))
+    found = {(place, i) for place, i, _ in index.matches(texts)}
+    assert sum((i, i) in found for i in range(100)) >= 95
+
+
 def test_planted_benchmark_items(spark):
     r = random.Random(5)
     items = [sentence(500 + i, r.randint(15, 40)) for i in range(20)]
