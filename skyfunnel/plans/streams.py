@@ -1,7 +1,7 @@
 """Streaming jobs run over the tables' folder until they have caught up.
 
-Each job reads the raw table as a file stream (its Parquet files in the
-folder), processes everything available, stops, and returns the stored
+Each job reads the raw table as a file stream (its Parquet file, or the
+Parquet files in its folder), processes everything available, stops, and returns the stored
 result. Checkpoints and outputs live in the folder ``out``; starting the
 same job again with that folder resumes where it stopped and reads only what
 has arrived since. Without it, a new folder below the session's checkpoint folder is used.
@@ -16,7 +16,7 @@ from skyfunnel.config import ReportConfig
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.session import run_folder
 from skyfunnel.sources.ingest import TRACKING_COLUMNS
-from skyfunnel.sources.tables import BOOKINGS, TRACKING
+from skyfunnel.sources.tables import BOOKING_SCHEMA, BOOKINGS, TRACKING
 from skyfunnel.streaming import jobs as S
 
 
@@ -25,7 +25,7 @@ def _events(spark, base):
 
 
 def _bookings(spark, base):
-    return S.booking_stream(spark, base, f"{BOOKINGS}.parquet")
+    return S.table_stream(spark, base, BOOKINGS, BOOKING_SCHEMA)
 
 
 def stream_tracking_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

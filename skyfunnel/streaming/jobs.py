@@ -38,6 +38,12 @@ def booking_stream(spark, folder, glob="*.parquet", max_files=None) -> DataFrame
     return read_stream(spark, folder, BOOKING_SCHEMA, glob, max_files)
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
+    """A file stream of table ``name`` under ``base``, whether it is one Parquet file or a folder of them."""
+    # As a glob, the path may also be that of a single file.
+    return spark.readStream.schema(schema).parquet(f"{base.rstrip('/')}/{{{name}.parquet}}")
+
+
 def run_until_caught_up(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()
@@ -317,5 +323,6 @@ __all__ = [
     "stream_last_touch_credit",
     "stream_passive_funnel",
     "stream_payload_quality",
+    "table_stream",
     "tracking_stream",
 ]

@@ -78,6 +78,18 @@ def test_registered_job_resumes_at_its_destination(spark, sf001, tmp_path, strea
     assert {str(p) for p in tmp_path.rglob("commits/*") if p.name.isdigit()} == commits
 
 
+@pytest.mark.parametrize("stream_job", [streams.stream_airline_booking_totals])
+def test_table_may_be_a_folder_of_files(spark, sf001, tmp_path, stream_job):
+    base = sf001.replace("sf0.01", "sf0.001")
+    for table in ("tracking_events", "booking_confirmations"):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        for i, part in enumerate(_landing(f"{base}/{table}.parquet", 3)):
+            pq.write_table(part, folder / f"part-{i}.parquet")
+    want = rows_of_spark(stream_job(spark, base))
+    assert want and rows_of_spark(stream_job(spark, str(tmp_path))) == want
+
+
 def test_late_nearer_touch_replaces_credit_and_old_days_stay_unread(spark, sf001, tmp_path):
     """Rows arrive in drops of two weeks, each tenth touch a drop late; the first days are made unreadable before the last drops."""
     landing, days = tmp_path / "landing", 14
