@@ -16,12 +16,12 @@ from skyfunnel.config import ReportConfig
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.session import run_folder
 from skyfunnel.sources.ingest import TRACKING_COLUMNS
-from skyfunnel.sources.tables import BOOKING_SCHEMA, BOOKINGS, TRACKING
+from skyfunnel.sources.tables import BOOKING_SCHEMA, BOOKINGS, TRACKING, TRACKING_SCHEMA
 from skyfunnel.streaming import jobs as S
 
 
 def _events(spark, base):
-    return S.tracking_stream(spark, base, f"{TRACKING}.parquet")
+    return S.table_stream(spark, base, TRACKING, TRACKING_SCHEMA)
 
 
 def _bookings(spark, base):
