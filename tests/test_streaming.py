@@ -78,7 +78,7 @@ def test_registered_job_resumes_at_its_destination(spark, sf001, tmp_path, strea
     assert {str(p) for p in tmp_path.rglob("commits/*") if p.name.isdigit()} == commits
 
 
-@pytest.mark.parametrize("stream_job", [streams.stream_airline_booking_totals, streams.stream_booking_dedupe, streams.stream_passive_funnel])
+@pytest.mark.parametrize("stream_job", [streams.stream_airline_booking_totals, streams.stream_booking_dedupe, streams.stream_passive_funnel, streams.stream_payload_quality])
 def test_table_may_be_a_folder_of_files(spark, sf001, tmp_path, stream_job):
     base = sf001.replace("sf0.01", "sf0.001")
     for table in ("tracking_events", "booking_confirmations"):
