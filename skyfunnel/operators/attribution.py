@@ -5,7 +5,7 @@ airline and visitor, booking strictly later, and at most ``window_days``
 calendar days after the interaction's day (so almost 32 elapsed days can
 match for a 31-day window). The gap is counted in whole-second boundaries.
 
-Two ways to get there are provided:
+Three ways to get there are provided:
 
 * ``window_pairs`` builds every (interaction, booking) pair. Its output is
   pair-sized by definition, so it is used only where the pairs themselves
@@ -13,6 +13,9 @@ Two ways to get there are provided:
   event days they can match, so the join key includes the day and a
   visitor with a huge history is spread over many tasks.
 
+* ``touches_before`` tells of each booking how many touches precede it and
+  which is the last, from running totals instead of pairs.
+
 * ``VisitorTimeline`` never builds pairs. Each visitor's history is cut into
   fixed time buckets (an hour by default). Inside a bucket, a window over
   the bucket's events and bookings finds each booking's latest earlier
@@ -97,6 +100,29 @@ def window_pairs(events: DataFrame, bookings: DataFrame, window_days: int, how:
     ).drop("__day", "__book_day", "__b_airline", "__b_visitor")
 
 
+def touches_before(touches: DataFrame, bookings: DataFrame, window_days: int, keep=()) -> DataFrame:
+    """Each booking that the visitor's touches precede in the window, with their number ``touches`` and the ``last`` of them.
+
+    ``touches`` has one row per airline, visitor and ``event_ts``, with the number ``n`` of touches at that instant;
+    ``last`` has its ``event_ts`` and the columns to ``keep``. Bookings meet the touches of their own day in one
+    running total, and those of earlier days as one row per day, so the rows never multiply.
+    """
+    seen = touches.select(*KEYS, F.col("event_ts").alias("ts"), "n", F.struct("event_ts", *keep).alias("last"))
+    made = bookings.where(F.col("visitor").isNotNull()).withColumns({"ts": F.col("book_ts"), "booked": F.lit(True)})
+    rows = checkpointed(seen.unionByName(made, allowMissingColumns=True).withColumn("day", F.col("ts").cast("date")))
+
+    earlier = Window.partitionBy(*KEYS).orderBy(F.unix_date("day")).rangeBetween(-window_days, -1)
+    days = rows.groupBy(*KEYS, "day").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    before = days.select(*KEYS, "day", F.sum("n").over(earlier).alias("n_before"), F.max("last").over(earlier).alias("last_before"))
+
+    # A touch at the booking's own instant doesn't precede it, so the booking comes first.
+    same_day = Window.partitionBy(*KEYS, "day").orderBy("ts", F.col("booked").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumns({"n": F.sum("n").over(same_day), "last": F.max("last").over(same_day)}).where("booked")
+    found = placed.join(before, [*KEYS, "day"]).withColumn("last", F.coalesce("last", "last_before")).where("last is not null")
+    number = (F.coalesce("n", F.lit(0)) + F.coalesce("n_before", F.lit(0))).alias("touches")
+    return found.select(*bookings.columns, number, "last")
+
+
 @dataclass
 class VisitorTimeline:
     """Bucketed per-visitor timeline of interactions and bookings.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfunnel.config import ReportConfig, all_sites, config_from_settings
 from skyfunnel.functions import cleaning as C
 from skyfunnel.functions import sites as S
-from skyfunnel.operators.attribution import VisitorTimeline, window_pairs
+from skyfunnel.operators.attribution import VisitorTimeline, touches_before, window_pairs
 from skyfunnel.operators.prepare import dedupe_bookings, interactions
 from skyfunnel.plans.common import DEFAULT
 from skyfunnel.plans.report import AS_OF
@@ -73,31 +73,21 @@ def attribution_window_pairs(spark: SparkSession, base: str, cfg: ReportConfig =
     )
 
 
-def _window_days(bookings: DataFrame, cfg: ReportConfig, first: int = 0) -> DataFrame:
-    """Each booking firing once per ``day`` it may be credited on, from ``first`` days before it back to the window's start."""
-    booked = F.col("book_ts").cast("date")
-    days = F.explode(F.sequence(F.date_sub(booked, cfg.window_days), F.date_sub(booked, first))).alias("day")
-    return bookings.where(F.col("visitor").isNotNull()).select("airline", "visitor", "book_ts", "booking_id", days)
-
-
 def touch_rank(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Per visitor and booking id: candidate touches, the smallest gap and how many tie at it.
 
-    Of the days before a booking, the number of touches and those of the last second are enough, so
-    touches are paired with bookings one by one only within the booking's own day.
+    The smallest gap of a booking is that of its last touch, and the touches that tie are those of the same second up to it.
     """
     ie, bk = _inputs(spark, base, cfg)
-    ts = F.col("event_ts")
-    second = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).alias("second")
-    seconds = ie.groupBy("airline", "visitor", ts.cast("date").alias("day"), second).agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("event_ts"))
-    days = seconds.groupBy("airline", "visitor", "day").agg(F.sum("n").alias("pairs"), F.max(F.struct("second", "n", "event_ts")).alias("last"))
-    key = ["airline", "visitor", "booking_id", "gap_seconds"]
+    day, second = F.col("event_ts").cast("date").alias("day"), C.epoch_seconds("event_ts").alias("second")
+    instants = ie.groupBy("airline", "visitor", day, second, "event_ts").agg(F.count("*").alias("n"))
+    so_far = Window.partitionBy("airline", "visitor", "day", "second").orderBy("event_ts")
+    instants = instants.withColumn("in_second", F.sum("n").over(so_far))
+    key = ["airline", "visitor", "booking_id"]
+    firings = touches_before(instants, bk.select(*key, "book_ts"), cfg.window_days, keep=("in_second",))
     gap = C.seconds_between("last.event_ts", "book_ts").alias("gap_seconds")
-    earlier = days.join(_window_days(bk, cfg, first=1), ["airline", "visitor", "day"]).select(*key[:3], gap, "pairs", F.col("last.n").alias("n"))
-    same_day = window_pairs(ie, bk.select("airline", "visitor", "book_ts", "booking_id"), 0, how="inner")
-    both = earlier.unionByName(same_day.select(*key, F.lit(1).alias("pairs"), F.lit(1).alias("n")))
-    per_gap = both.groupBy(*key).agg(F.sum("pairs").alias("pairs"), F.sum("n").alias("n"))
-    g = per_gap.groupBy(*key[:3]).agg(F.sum("pairs").alias("pairs"), F.min(F.struct("gap_seconds", "n")).alias("best"))
+    per_gap = firings.groupBy(*key, gap).agg(F.sum("touches").alias("pairs"), F.sum("last.in_second").alias("n"))
+    g = per_gap.groupBy(*key).agg(F.sum("pairs").alias("pairs"), F.min(F.struct("gap_seconds", "n")).alias("best"))
     return g.select(
         "visitor", "booking_id", "pairs", F.col("best.gap_seconds").alias("best_gap_seconds"), F.col("best.n").alias("best_pairs")
     )
@@ -111,7 +101,10 @@ def first_touch_credit(spark: SparkSession, base: str, cfg: ReportConfig = DEFAU
     ie, bk = _inputs(spark, base, cfg)
     first = F.min(F.struct("event_ts", F.col("module").isNull().alias("unnamed"), "module")).alias("first")
     days = ie.groupBy("airline", "visitor", F.col("event_ts").cast("date").alias("day")).agg(first)
-    met = days.join(_window_days(bk, cfg), ["airline", "visitor", "day"]).where(F.col("first.event_ts") < F.col("book_ts"))
+    booked = F.col("book_ts").cast("date")
+    window = F.explode(F.sequence(F.date_sub(booked, cfg.window_days), booked)).alias("day")
+    firings = bk.where(F.col("visitor").isNotNull()).select("airline", "visitor", "book_ts", "booking_id", window)
+    met = days.join(firings, ["airline", "visitor", "day"]).where(F.col("first.event_ts") < F.col("book_ts"))
     gap = C.seconds_between("first.event_ts", "book_ts")
     # Of equal gaps the earlier touch wins.
     best = F.min(F.struct((-gap).alias("minus_gap"), "first")).alias("best")

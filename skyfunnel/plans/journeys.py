@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from skyfunnel.config import ReportConfig
 from skyfunnel.functions import cleaning as C
 from skyfunnel.functions.payload import with_payload
-from skyfunnel.operators.attribution import window_pairs
 from skyfunnel.operators.prepare import interactions
 from skyfunnel.plans.attribution import last_touch_credit
 from skyfunnel.plans.common import DEFAULT
@@ -127,7 +126,7 @@ def route_recommendations(spark: SparkSession, base: str, best: int = 5, at_once
 def paths_to_booking(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The sequences of page modules, by first touch, through which visitors reach a credited booking.
 
-    A booking meets one row per module and day of its window; single touches are looked at on the booking's own day only.
+    A booking meets one row per module and day of its window; those of its own day are counted up to the booking by a running total.
     """
     credited = last_touch_credit(spark, base, cfg).where(F.col("booking_id").isNotNull())
     credited = checkpointed(credited.select(F.lit(cfg.airline).alias("airline"), "visitor", "booking_id", "book_ts", "price"))
@@ -137,7 +136,12 @@ def paths_to_booking(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT
     booked = F.col("book_ts").cast("date")
     window = F.sequence(F.date_sub(booked, cfg.window_days), F.date_sub(booked, 1))
     earlier = days.join(credited.withColumn("day", F.explode(window)), ["airline", "visitor", "day"])
-    same_day = window_pairs(touches, credited, 0, how="inner").groupBy("visitor", "booking_id", "price", "module").agg(*first)
+    met_today = days.drop("touches").join(credited.withColumn("day", booked), ["airline", "visitor", "day"]).where("first_ts < book_ts")
+    each = touches.select("airline", "visitor", "module", F.col("event_ts").cast("date").alias("day"), F.col("event_ts").alias("ts"), F.lit(1).alias("touches"))
+    # A touch at the booking's own instant doesn't precede it, so the booking comes first.
+    so_far = Window.partitionBy("airline", "visitor", "day", "module").orderBy("ts", F.col("book_ts").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = each.unionByName(met_today.withColumn("ts", F.col("book_ts")), allowMissingColumns=True)
+    same_day = placed.withColumn("touches", F.sum("touches").over(so_far)).where("book_ts is not null")
     columns = ["visitor", "booking_id", "price", "module", "first_ts", "touches"]
     met = earlier.select(*columns).unionByName(same_day.select(*columns))
     modules = met.groupBy("visitor", "booking_id", "price", "module").agg(F.min("first_ts").alias("first_ts"), F.sum("touches").alias("touches"))
