@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyfunnel.config import ReportConfig, all_sites
 from skyfunnel.functions import cleaning as C
 from skyfunnel.functions import sites as S
-from skyfunnel.operators.attribution import window_pairs
+from skyfunnel.operators.attribution import touches_before
 from skyfunnel.operators.prepare import dedupe_bookings, interactions, passive_events
 from skyfunnel.plans.attribution import last_touch_credit_all_airlines
 from skyfunnel.plans.common import DEFAULT
@@ -40,8 +40,7 @@ def campaign(url: Column) -> Column:
 def campaign_credit(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Per day and campaign: visitors, searches, and the bookings and revenue credited to the visitor's latest tagged event.
 
-    Of the days before a booking only each visitor's last tagged instant can win, so events and bookings are
-    paired one by one within the booking's own day only.
+    Of all tagged events only the last instant before a booking can win.
     """
     raw = read_tracking(spark, base)
     columns = ["airline", "visitor", "event_ts", "action", campaign(F.col("url_raw")).alias("campaign")]
@@ -53,11 +52,8 @@ def campaign_credit(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT)
     )
 
     firings = dedupe_bookings(read_bookings(spark, base), cfg).where("booking_id is not null").select("airline", "visitor", "book_ts", "booking_id", "price")
-    instants = tagged.groupBy("airline", "visitor", "event_ts").agg(F.min("campaign").alias("campaign"))
-    last = instants.groupBy("airline", "visitor", day.alias("day")).agg(F.max(F.struct("event_ts", "campaign")).alias("last")).select("airline", "visitor", "day", "last.*")
-    booked = F.col("book_ts").cast("date")
-    window = F.explode(F.sequence(F.date_sub(booked, cfg.window_days), F.date_sub(booked, 1)))
-    met = last.join(firings.withColumn("day", window), ["airline", "visitor", "day"]).drop("day").unionByName(window_pairs(instants, firings, 0, how="inner").drop("gap_seconds"))
+    instants = tagged.groupBy("airline", "visitor", "event_ts").agg(F.count("*").alias("n"), F.min("campaign").alias("campaign"))
+    met = touches_before(instants, firings, cfg.window_days, keep=("campaign",)).select("visitor", "booking_id", "book_ts", "price", "last.*")
     at = C.epoch_micros("event_ts")
     nearest = F.struct((C.epoch_micros("book_ts") - at).alias("gap"), (-at).alias("minus_at"), "campaign", (-F.col("price")).alias("minus_price"), "event_ts", "price")
     won = met.groupBy("visitor", "booking_id").agg(F.min(nearest).alias("won"))
