@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfunnel.functions.payload import with_payload
+from skyfunnel.session import checkpointed, kept_rows
 from skyfunnel.sources.store import prints, replace_parts, step
 from skyfunnel.sources.tables import BOOKINGS, TRACKING, table_path
 
@@ -22,9 +23,8 @@ def _with_erased(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
     The few different lists of names are looked up, not every row.
     """
-    asked = requests.select("visitor").where("visitor != ''").distinct()
     lists = rows.select("named").distinct()
-    hit = lists.select("named", F.explode("named").alias("visitor")).join(asked, "visitor", "left_semi").select("named").distinct()
+    hit = lists.select("named", F.explode("named").alias("visitor")).join(requests, "visitor", "left_semi").select("named").distinct()
     return rows.join(hit.withColumn("erased", F.lit(True)), "named", "left").withColumn("erased", F.coalesce("erased", F.lit(False))).drop("named")
 
 
@@ -36,9 +36,10 @@ def erase_visitors(events: DataFrame, bookings: DataFrame, requests: DataFrame,
     later request touches the days on which its visitors were seen. Null and empty ids erase nothing.
     """
     spark, counted = events.sparkSession, []
+    asked = checkpointed(requests.select("visitor").where("visitor != ''").distinct())
     tables = ((TRACKING, _with_named(events)), (BOOKINGS, bookings.withColumn("named", F.array_compact(F.array("emcid")))))
     for name, rows in tables:
-        marked = _with_erased(rows, requests).withColumn("row_date", F.col("__createdat").cast("date"))
+        marked = kept_rows(_with_erased(rows, asked).withColumn("row_date", F.col("__createdat").cast("date")))
         kept = marked.where(~F.col("erased")).drop("erased")
         day: Column = F.col("row_date").cast("string")
 

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfunnel.session import checkpointed
+from skyfunnel.session import kept_rows
 
 RECORD = "part string, print string"
 OPEN = "open"
@@ -41,7 +41,7 @@ def replace_parts(df: DataFrame, path: str, keys: tuple[str, ...], parts: Column
 
     The table is partitioned by ``keys``. A stored part that has no rows any more is overwritten with none.
     """
-    rows = checkpointed(df)
+    rows = kept_rows(df)
     (
         rows.hint("rebalance", *keys)  # splits a large part over several tasks
         .write.mode("overwrite")
