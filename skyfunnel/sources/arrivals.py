@@ -39,7 +39,7 @@ def load_arrivals(spark: SparkSession, files: list[str], store: str, table: str)
     known = stored_rows(spark, f"{store}/loaded/{table}", RECORD)
     new = checkpointed(prints.groupBy("load").agg(F.min("file").alias("file")).join(known, "load", "left_anti"))
 
-    rows = raw.join(new, "file").drop("file")
+    rows = raw.join(F.broadcast(new), "file").drop("file")  # one row per file of the given list, so the rows stay where they are read
     if table == TRACKING:
         _written(typed_tracking(rows, keep=("load",)), f"{store}/{table}", day)
         _written(quarantined(rows), f"{store}/quarantine", day)

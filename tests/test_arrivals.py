@@ -39,3 +39,15 @@ def test_a_stopped_load_is_repeated_without_doubling(spark, tmp_path, monkeypatc
         arrivals.load_arrivals(spark, [first], store, "tracking_events")
     assert spark.read.parquet(f"{store}/tracking_events").count() == 3
     assert counts(spark, [first, delivered(spark, LATE, tmp_path / "b")], store) == {"05": (4, 4, 4), "06": (1, 1, 1)}
+
+
+def test_arriving_rows_are_written_where_they_are_read(spark, sf001, tmp_path, monkeypatch):
+    plans, written = [], arrivals._written
+
+    def seen(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        written(rows, *rest)
+
+    monkeypatch.setattr(arrivals, "_written", seen)
+    arrivals.load_arrivals(spark, [f"{sf001}/booking_confirmations.parquet"], str(tmp_path), "booking_confirmations")
+    assert plans and not [p for p in plans if "Exchange hashpartitioning" in p]
