@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from skyfunnel.llm.common import column, few_rows, id_and_text, read_table
 SIMILARITY = 0.8
 RECALL = 0.99
 ANCHOR = 12
+#: Of items under so many bytes, edits often leave no ``ANCHOR`` bytes in a row; they are looked for by shorter pieces.
+SHORT = 60
+GRAM = 3
 WALKS = 24
 SAMPLED = 2
 AGREEMENT = 0.35
@@ -32,7 +36,7 @@ PAD = 0
 WORDS_ONLY = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 BLOCK_BYTES = 16 * 1024 * 1024
 TEXT_AT_ONCE = 4 * 1024 * 1024
-WINDOWS_AT_ONCE = 8192
+WINDOWS_AT_ONCE = 2048
 STEPS_AT_ONCE = 16
 
 
@@ -52,6 +56,14 @@ def anchors(text: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def grams(text: np.ndarray) -> np.ndarray:
+    """A 16-bit key of the ``GRAM`` bytes from each position on."""
+    keys = np.zeros(max(0, len(text) - GRAM + 1), np.uint16)
+    for i in range(GRAM):
+        keys = keys * np.uint16(0x9E35) + text[i : i + len(keys)]
+    return keys
+
+
 @lru_cache(maxsize=4096)
 def _places(item: bytes) -> dict[int, int]:
     """For each byte value of ``item``, the positions that hold it as set bits."""
@@ -93,10 +105,12 @@ class ItemIndex:
     """A block of benchmark items, ready to be looked for in texts."""
 
     def __init__(self, items: list[tuple[int, bytes]], similarity: float, recall: float):
-        self.items = items
+        # In order of length, so that windows embedded together need about as many steps.
+        self.items = items = sorted(items, key=lambda item: len(item[1]))
         self.limits = [int((1 - similarity) * len(text) + 1e-9) for _, text in items]
         self.lengths = np.array([len(text) for _, text in items])
-        found = [anchors(np.frombuffer(text, np.uint8)) for _, text in items]
+        self.grams = [grams(np.frombuffer(text, np.uint8)) for _, text in items]
+        found = [anchors(np.frombuffer(text if len(text) >= SHORT else b"", np.uint8)) for _, text in items]
         keys = np.concatenate(found)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -124,8 +138,9 @@ class ItemIndex:
         padded = np.full((len(windows), width), PAD, np.uint8)
         padded[:, :-1] = windows
         symbols, at = padded.ravel(), np.arange(len(windows)) * width
-        out = np.empty((self.steps, len(windows)), np.uint8)
-        for step in range(self.steps):
+        steps = math.ceil(STRETCH * int(self.lengths[of_item].max()))
+        out = np.empty((steps, len(windows)), np.uint8)
+        for step in range(steps):
             out[step] = symbol = symbols.take(at)
             at += self.walks[walk, step].take(symbol)
         picked = (self.samples[walk][None, :] * STRETCH * self.lengths[of_item][:, None]).astype(np.int64)
@@ -141,6 +156,41 @@ class ItemIndex:
         starts = np.repeat(at, many) - self.offset[place]
         return sorted({(int(i), int(s)) for i, s in zip(self.item[place], starts, strict=True)})
 
+    def short_windows(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """Item and start of each window that may hold a short item.
+
+        An item cut into one piece more than it may have edits keeps one of them whole.
+        """
+        for i, (_, item) in enumerate(self.items):
+            if len(item) < SHORT:
+                starts, pieces = set(), self.limits[i] + 1
+                for piece in range(pieces):
+                    first, end = (len(item) * x // pieces for x in (piece, piece + 1))
+                    at = text.find(item[first:end])
+                    while at >= 0:
+                        starts.add(at - first)
+                        at = text.find(item[first:end], at + 1)
+                yield from ((i, start) for start in sorted(starts))
+
+    def may_hold(self, i: int, window: np.ndarray) -> bool:
+        """Whether enough of the item's runs of ``GRAM`` bytes are among those of a window; an edit changes so many of them at most."""
+        seen = np.zeros(1 << 16, bool)
+        seen[window] = True
+        return np.count_nonzero(seen[self.grams[i]]) >= len(self.grams[i]) - GRAM * self.limits[i]
+
+    def stretches(self, windows: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+        """Item, first and last start of windows of one item that begin within its edit limit of each other, given in order."""
+        now = None
+        for i, start in windows:
+            if now and now[0] == i and start - now[2] <= self.limits[i]:
+                now = (i, now[1], start)
+            else:
+                if now:
+                    yield now
+                now = (i, start, start)
+        if now:
+            yield now
+
     def similar(self, text: bytes, found: list[tuple[int, int]]) -> np.ndarray:
         """Which of the windows agree with their item in all symbols of a bit sample, and in enough symbols over all samples."""
         hit = np.zeros(len(found), bool)
@@ -167,14 +217,17 @@ class ItemIndex:
         gap = b"\0" * (int(self.lengths.max()) * 2)
         joined = gap + gap.join(plain) + gap
         ends = np.cumsum([len(x) + len(gap) for x in plain])
-        found = self.windows(np.frombuffer(joined, np.uint8))
+        symbols = np.frombuffer(joined, np.uint8)
+        found, runs = self.windows(symbols), grams(symbols)
         best: dict[tuple[int, int], int] = {}
-        for (i, start), hit in zip(found, self.similar(joined, found), strict=True):
-            if hit:
-                text, limit = self.items[i][1], self.limits[i]
-                edits = edits_within(text, joined[max(0, start - limit) : start + len(text) + limit], limit)
+        near = chain(compress(found, self.similar(joined, found)), self.short_windows(joined))
+        for i, start, last in self.stretches(near):
+            text, limit = self.items[i][1], self.limits[i]
+            first, end = max(0, start - limit), last + len(text) + limit
+            if self.may_hold(i, runs[first : max(first, end - GRAM + 1)]):
+                edits = edits_within(text, joined[first:end], limit)
                 if edits <= limit:
-                    middle = start + len(text) // 2
+                    middle = (start + last + len(text)) // 2
                     key = (min(int(np.searchsorted(ends, middle, "right")), len(plain) - 1), i)
                     best[key] = min(edits, best.get(key, edits))
         for (place, i), edits in best.items():
@@ -200,7 +253,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, byte
     block, size = [], 0
     for row in items.toLocalIterator():
         text = normalised(row.text)
-        if len(text) >= ANCHOR:
+        if text:
             block.append((row.doc_id, text))
             size += len(text)
         if size >= block_bytes:
@@ -225,8 +278,8 @@ def benchmark_matches(
     ``1 - similarity`` edits per byte, after lower-casing and with white space and punctuation as one space. ``recall`` sets how many bit
     samples are drawn, for passages right at that limit. Items are taken in blocks of at most
     ``block_bytes``, each of which goes to all tasks and is held against every document, so neither
-    table is shuffled. Null and empty texts hold nothing; items under 12 bytes, too short to tell a leak
-    by, are held by no document. Without documents or items the result is empty.
+    table is shuffled. Items under ``SHORT`` (60) bytes are found without fail. Null and empty texts hold
+    nothing, and items without a letter or digit are held by no document. Without documents or items the result is empty.
     """
     schema = "doc_id long, item_id long, edits int"
     texts = id_and_text(docs, id_col, text_col)

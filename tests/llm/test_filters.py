@@ -97,6 +97,23 @@ def test_recall_right_at_the_edit_limit():
     assert sum((i, i) in found for i in range(100)) >= 95
 
 
+def test_short_benchmark_items(spark):
+    """Short items are found wherever an edit distance over all passages finds them."""
+    r = random.Random(9)
+    items = ["tin", "abcd", "river", "42 stones", "a big garden", "seven copper windows", "which river is the longest one on earth", "?!"]
+    texts = [sentence(i, 8) for i in range(10)]
+    for item in items[:-1]:
+        for edits in range(len(item) // 5 + 2):
+            copy = list(item)
+            for at in r.sample(range(len(copy)), edits):
+                copy[at] = r.choice(["", "q", copy[at] + "z"])
+            texts.append(f"{sentence(len(texts), 3)} {''.join(copy)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(x.doc_id, x.item_id): x.edits for x in benchmark_matches(documents(spark, texts), benchmark).collect()}
+    fewest = {(d, i): edits_within(normalised(item), normalised(text)) for d, text in enumerate(texts) for i, item in enumerate(items[:-1])}
+    assert found == {(d, i): edits for (d, i), edits in fewest.items() if edits <= len(items[i]) // 5}
+
+
 def test_planted_benchmark_items(spark):
     r = random.Random(5)
     items = [sentence(500 + i, r.randint(15, 40)) for i in range(20)]
