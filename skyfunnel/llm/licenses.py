@@ -14,7 +14,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfunnel.llm.common import id_and_text, read_table
+from skyfunnel.llm.common import id_and_text, read_table, stored
 
 UNKNOWN = "unknown"
 #: Notices by which each licence family is recognised.
@@ -92,7 +92,8 @@ CONFUSABLE = [
     "The version of the story in this file is subject to change.",
 ]
 VARIANTS = 40
-SAMPLE_TEXTS = 500
+#: In training, the ordinary text of all documents weighs as much as that of so many.
+ORDINARY_WEIGHT = 500
 FALSE_ALARMS = 0.0001
 MIN_SIMILARITY = 0.8
 #: A notice may be wrapped over so many lines of at most so many characters.
@@ -171,46 +172,57 @@ def notices(spark: SparkSession) -> DataFrame:
     return numbered.select("notice", "family", "text", F.array_distinct(word_pairs(F.col("text"))).alias("pairs"))
 
 
-def examples(ordinary: DataFrame) -> DataFrame:
-    """Labelled paragraphs: ``VARIANTS`` versions of each notice with words left out, and ordinary text as ``unknown``."""
+def ordinary_text(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """How many paragraphs (``n``) of each ``half`` hold the same known word ``pairs``, without those that hold a known notice's first words."""
+    openings = "|".join(f"\\Q{text[:20]}\\E" for family in NOTICES.values() for text in family)
+    known = F.array_sort(F.array_intersect(word_pairs(F.col("text")), F.array(*map(F.lit, vocabulary))))
+    each = paragraphs(docs).select("text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"), F.explode(F.array(known)).alias("pairs"))  # exploded, so as to be worked out once
+    return each.where((F.size("pairs") == 0) | ~F.col("text").rlike(openings)).groupBy("half", "pairs").agg(F.count("*").alias("n"))
+
+
+def examples(ordinary: DataFrame, weight: float) -> DataFrame:
+    """Labelled word pairs: ``VARIANTS`` versions of each notice with words left out, and ordinary text as ``unknown``, each paragraph of the given weight."""
     spark = ordinary.sparkSession
     variant = notices(spark).select("family", "text", F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))).alias("variant"))
     kept = F.filter(F.split("text", " "), lambda w, i: (F.col("variant") == 1) | (F.pmod(F.xxhash64("variant", i, w), F.lit(8)) > 0))
-    known = variant.select("family", word_pairs(F.array_join(kept, " ")).alias("pairs"))
+    known = variant.select("family", word_pairs(F.array_join(kept, " ")).alias("pairs"), F.lit(1.0).alias("weight"))
     confusable = _table(spark, [{"text": t} for t in CONFUSABLE for _ in range(VARIANTS)], "text:string")
-    other = confusable.unionByName(ordinary.select("text")).select(F.lit(UNKNOWN).alias("family"), word_pairs(F.col("text")).alias("pairs"))
-    return known.unionByName(other)
+    other = confusable.select(word_pairs(F.col("text")).alias("pairs"), F.lit(1.0).alias("weight"))
+    other = other.unionByName(ordinary.select("pairs", (F.col("n") * weight).alias("weight")))
+    return known.unionByName(other.select(F.lit(UNKNOWN).alias("family"), "pairs", "weight"))
 
 
-def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
+def learn(docs: DataFrame) -> DataFrame:
     """The model as a table: for each word ``pair`` its ``weights`` by family, relative to ``unknown``.
 
-    Ordinary text is taken from the ``texts`` documents with the smallest hash of their id, but for paragraphs
-    that hold a known notice's first words. Half of its paragraphs train the model. On the other half, the weight of ``unknown`` is raised until at
+    Ordinary text is that of all documents, but for paragraphs that hold a known notice's first words. Half of its
+    paragraphs train the model. On the other half, the weight of ``unknown`` is raised until at
     most ``FALSE_ALARMS`` of the paragraphs are taken for a notice. The row with a null pair holds the constants.
     """
-    spark, plain = docs.sparkSession, id_and_text(docs)
-    chosen = plain.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts).select(F.col("doc_id").alias("chosen"))
-    sample = paragraphs(plain.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"), "left_semi"))
-    openings = "|".join(f"\\Q{text[:20]}\\E" for family in NOTICES.values() for text in family)
-    sample = sample.where(~F.col("text").rlike(openings)).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
-
+    spark = docs.sparkSession
     vocabulary = sorted(r.pair for r in notices(spark).select(F.explode("pairs").alias("pair")).distinct().collect())
+    ordinary = stored(ordinary_text(docs, vocabulary), "ordinary-text")
     count = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features")
     count.setBinary(True)
     families = [*NOTICES, UNKNOWN]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    rows = count.transform(examples(sample.where("half = 0"))).select(label.cast("double").alias("label"), "features")
-    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40).fit(rows)
+    weight = min(1.0, ORDINARY_WEIGHT / max(1, docs.count()))
+    rows = count.transform(examples(ordinary.where("half = 0"), weight)).select(label.cast("double").alias("label"), "features", "weight")
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.001, maxIter=40).fit(rows)
     weights, constants = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     relative = (weights - weights[-1]).round(5).tolist()
     table = [{"pair": pair, "weights": [row[i] for row in relative[:-1]]} for i, pair in enumerate(vocabulary)]
     constant = [{"pair": None, "weights": (constants - constants[-1]).round(5).tolist()[:-1]}]
     schema = "pair:string,weights:array<double>"
-    raised = scored(sample.where("half = 1"), _table(spark, table + constant, schema)).select(F.array_max("scores").alias("best"))
-    total = sample.where("half = 1").count()
-    above = [r.best for r in raised.orderBy(F.desc("best")).limit(1 + int(FALSE_ALARMS * total)).collect()]
-    margin = max(0.0, above[-1]) if len(above) > FALSE_ALARMS * total else 0.0
+    other = ordinary.where("half = 1")
+    total = other.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    raised = _scored(other.select(F.monotonically_increasing_id().alias("row"), F.lit(0).alias("doc_id"), F.col("n").alias("paragraph"), "pairs"), _table(spark, table + constant, schema))
+    above, margin = 0, 0.0
+    for r in raised.select("paragraph", F.array_max("scores").alias("best")).orderBy(F.desc("best")).limit(1 + int(FALSE_ALARMS * total)).collect():
+        above += r.paragraph
+        if above > FALSE_ALARMS * total:
+            margin = max(0.0, r.best)
+            break
     constant[0]["weights"] = [x - margin for x in constant[0]["weights"]]
     return _table(spark, table + constant, schema)
 
@@ -220,8 +232,13 @@ def scored(lines: DataFrame, model: DataFrame) -> DataFrame:
 
     Only paragraphs with a pair that the model knows are returned; all others are ``unknown``.
     """
+    return _scored(lines.select("row", "doc_id", "paragraph", F.array_distinct(word_pairs(F.col("text"))).alias("pairs")), model)
+
+
+def _scored(lines: DataFrame, model: DataFrame) -> DataFrame:
+    """Like ``scored``, for lines given by their distinct word ``pairs``."""
     constants = model.where("pair is null").select("weights").scalar()
-    pair = lines.select("row", "doc_id", "paragraph", F.explode(F.array_distinct(word_pairs(F.col("text")))).alias("pair"))
+    pair = lines.select("row", "doc_id", "paragraph", F.explode("pairs").alias("pair"))
     known = pair.join(F.broadcast(model.where("pair is not null")), "pair")
     sums = [F.sum(F.col("weights")[i]).alias(f"score_{i}") for i in range(len(NOTICES))]
     found = known.groupBy("row", "doc_id", "paragraph").agg(F.collect_set("pair").alias("pairs"), *sums)

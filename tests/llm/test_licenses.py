@@ -2,6 +2,7 @@
 
 import pytest
 from corpus import ODD_TEXTS, documents, sentence
+from pyspark.sql import functions as F
 
 from skyfunnel.llm import licenses
 
@@ -63,3 +64,13 @@ def test_relatives_are_told_apart(spark, model):
     texts = [f"{sentence(i, 9)}\n\n{notice}\n{sentence(i + 50, 9)}" for i, (_, notice) in enumerate(alike)]
     found = licenses.license_paragraphs(documents(spark, texts), model).collect()
     assert sorted((r.doc_id, r.family) for r in found) == [(i, family) for i, (family, _) in enumerate(alike)]
+
+
+def test_ordinary_text_of_all_documents_is_learnt(spark):
+    """A phrase like a notice that only some documents hold, those whose ids have the largest hashes."""
+    phrase = "the record was released under the isc license"
+    order = [r.id for r in spark.range(750).orderBy(F.xxhash64("id")).collect()]
+    texts = {i: f"{sentence(i, 9)}\n{phrase if place >= 500 else 'nothing'} {i}" for place, i in enumerate(order)}
+    learnt = licenses.learn(documents(spark, [texts[i] for i in range(750)]))
+    found = licenses.scored(licenses.paragraphs(documents(spark, [phrase])), learnt)
+    assert found.where(F.array_max("scores") > 0).count() == 0
