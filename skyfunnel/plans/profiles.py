@@ -1,7 +1,7 @@
 """Profiles of the raw tracking and booking tables.
 
 These jobs read every row of a table and summarise data quality and
-activity per airline and day. All are single-pass aggregations with
+activity per airline and day. All are single-pass aggregations, most with
 map-side partial aggregation; distinct counts are exact.
 """
 
@@ -14,6 +14,7 @@ from skyfunnel.config import TEST_HOST_PATTERNS
 from skyfunnel.functions import cleaning as C
 from skyfunnel.operators.prepare import typed_events
 from skyfunnel.operators.quality import payload_quality
+from skyfunnel.session import tasks_for
 from skyfunnel.sources import read_bookings, read_tracking
 
 
@@ -56,9 +57,12 @@ def payload_quality_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_event_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Tracking rows fired more than once with identical content, with their copy count."""
+    """Tracking rows fired more than once with identical content, with their copy count.
+
+    Few rows have copies, so nothing is gained by grouping them before they are moved; it would only hold them all in memory.
+    """
     raw = read_tracking(spark, base)
-    g = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    g = raw.repartition(tasks_for(raw), *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1)
 
 
