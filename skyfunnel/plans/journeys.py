@@ -11,7 +11,7 @@ from skyfunnel.functions.payload import with_payload
 from skyfunnel.operators.prepare import interactions
 from skyfunnel.plans.attribution import last_touch_credit
 from skyfunnel.plans.common import DEFAULT
-from skyfunnel.session import checkpointed
+from skyfunnel.session import checkpointed, tasks_for
 from skyfunnel.sources import read_bookings, read_tracking
 
 VISIT_GAP_SECONDS = 1800
@@ -32,12 +32,13 @@ def known_visitor_events(raw: DataFrame, keys: tuple[str, ...] = ()) -> DataFram
     return df.where(C.known_visitor("visitor")).drop("variables")
 
 
-def sessions(events: DataFrame, bookings: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+def sessions(events: DataFrame, bookings: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, tasks: int | None = None) -> DataFrame:
     """Visits of each ``visitor`` and ``airline``: runs of events at most ``gap_seconds`` apart, with the bookings made in them.
 
     Events are first summed up by slots as long as the gap, because two events in one slot always belong to one
     visit. Only these partial visits, at most one per slot, are put in order and merged, so the busiest visitor
     adds no more rows to a task than there are slots. A booking belongs to the visit it falls into or follows by at most the gap.
+    The rows are shared out over ``tasks`` tasks, or as the session is set.
     """
     gap = gap_seconds * 1_000_000
     us = C.epoch_micros("ts")
@@ -45,7 +46,11 @@ def sessions(events: DataFrame, bookings: DataFrame, gap_seconds: int = VISIT_GA
     entry, leaving = F.struct(us.alias("at"), *module), F.struct((-us).alias("minus_at"), *module)
     who = ["visitor", "airline"]
     totals = ["events", "searches", "popup_opens"]
-    slots = events.groupBy(*who, F.floor(us / gap).alias("slot")).agg(
+
+    def shared(df: DataFrame, *keys: str) -> DataFrame:
+        return df.repartition(tasks, *keys) if tasks else df
+
+    slots = shared(events.withColumn("slot", F.floor(us / gap)), *who, "slot").groupBy(*who, "slot").agg(
         F.min("ts").alias("visit_start"),
         F.max("ts").alias("visit_end"),
         F.count("*").alias("events"),
@@ -56,7 +61,7 @@ def sessions(events: DataFrame, bookings: DataFrame, gap_seconds: int = VISIT_GA
     )
     in_order = Window.partitionBy(*who).orderBy("slot")
     begins = F.coalesce(F.col("entry.at") + F.lag("exit.minus_at").over(in_order) > gap, F.lit(True))
-    numbered = slots.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
+    numbered = shared(slots, *who).withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
     visits = numbered.groupBy(*who, "visit").agg(
         F.min("visit_start").alias("visit_start"),
         F.max("visit_end").alias("visit_end"),
@@ -71,7 +76,7 @@ def sessions(events: DataFrame, bookings: DataFrame, gap_seconds: int = VISIT_GA
     rows = visits.select(*who, F.col("visit_start").alias("ts"), whole, F.lit(None).cast("string").alias("booking_id"))
     made = bookings.where(F.col("booking_id").isNotNull() & F.col("visitor").isNotNull()).select(*who, "ts", F.lit(None).cast(rows.schema["visit"].dataType).alias("visit"), "booking_id").distinct()
     so_far = Window.partitionBy(*who).orderBy("ts", F.col("booking_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.unionByName(made).withColumn("visit", F.last("visit", ignorenulls=True).over(so_far))
+    placed = shared(rows.unionByName(made), *who).withColumn("visit", F.last("visit", ignorenulls=True).over(so_far))
     inside = F.col("booking_id").isNull() | (us - C.epoch_micros("visit.visit_end") <= gap)
     counted = placed.where(F.col("visit").isNotNull() & inside).groupBy(*who, "visit").agg(F.count_distinct("booking_id").alias("bookings"))
     return counted.select(*who, "visit.*", "bookings")
@@ -82,7 +87,8 @@ def visitor_sessions(spark: SparkSession, base: str) -> DataFrame:
     bookings = read_bookings(spark, base).select(
         F.col("emcid").alias("visitor"), F.upper("airlineiatacode").alias("airline"), F.col("__createdat").alias("ts"), F.col("farenetconfirmationid").alias("booking_id")
     )
-    return sessions(known_visitor_events(read_tracking(spark, base)), bookings)
+    events = read_tracking(spark, base)
+    return sessions(known_visitor_events(events), bookings, tasks=tasks_for(events))
 
 
 def visitor_return_cohorts(spark: SparkSession, base: str) -> DataFrame:
